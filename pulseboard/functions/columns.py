@@ -111,16 +111,6 @@ def md5_bucket(c: str | Column, buckets: int) -> Column:
 def deviation(current: str | Column, previous: str | Column) -> Column:
     """``1 - min/max`` of two values: 1 when exactly one is 0, NULL if either is NULL or both are 0."""
     cur, prev = col(current), col(previous)
-    return F.lit(1.0) - F.try_divide(F.least(cur, prev), F.greatest(cur, prev))
-
-
-def decimal_text(c: str | Column, places: int) -> Column:
-    """``c`` rounded to ``places`` decimals in shortest form (0.2, not 0.200); NULL prints ``None``."""
-    fixed = F.format_number(col(c), places)
-    plain = F.regexp_replace(fixed, ",", "")
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(trimmed, F.lit("None"))
-
-
-def integer_text(c: str | Column) -> Column:
-    return F.coalesce(col(c).cast("bigint").cast("string"), F.lit("None"))
+    # least/greatest skip NULLs, so a missing side has to be ruled out first.
+    both = cur.isNotNull() & prev.isNotNull()
+    return F.when(both, F.lit(1.0) - F.try_divide(F.least(cur, prev), F.greatest(cur, prev)))

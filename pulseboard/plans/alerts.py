@@ -206,7 +206,8 @@ _LONG_SQL = " UNION ALL ".join(
 _DOD_SQL = f"""
 WITH s AS ({METRIC_SERIES_SQL}), l AS ({_LONG_SQL})
 SELECT l.metric, l.ts, l.value AS current_value, p.value AS day_ago_value,
-       1 - least(l.value, p.value) / nullif(greatest(l.value, p.value), 0) AS diff
+       CASE WHEN l.value IS NOT NULL AND p.value IS NOT NULL
+            THEN 1 - least(l.value, p.value) / nullif(greatest(l.value, p.value), 0) END AS diff
 FROM l LEFT JOIN l AS p ON p.metric = l.metric AND p.ts = l.ts - INTERVAL 1 DAY
 """
 

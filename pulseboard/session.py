@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings that suit every job in this package. AQE re-plans joins and coalesces
@@ -61,24 +58,9 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "pulseboard", *parts])
 
 
-def fresh_store_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder that no earlier run has used."""
-    return store_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts \
-        else store_path(spark, uuid.uuid4().hex[:12])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` functions."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so it works on any file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def environment_default(name: str, default: str) -> str:
-    return os.environ.get(name, default)

@@ -47,28 +47,31 @@ def features(ts: str | Column = "ts") -> list[Column]:
 N_FEATURES = 2 + 2 * DAILY_ORDER + 2 * WEEKLY_ORDER
 
 
-def _solve(batches):
+def _solver(k: int, ridge: float):
     """Solve the ridge normal equations of each metric's sufficient statistics."""
-    k = N_FEATURES
-    for pdf in batches:
-        rows = []
-        for _, r in pdf.iterrows():
-            xtx = np.zeros((k, k))
-            idx = 0
-            flat = np.asarray(r["xtx"], dtype=float)
-            for i in range(k):
-                for j in range(i, k):
-                    xtx[i, j] = xtx[j, i] = flat[idx]
-                    idx += 1
-            xty = np.asarray(r["xty"], dtype=float)
-            n = float(r["n"])
-            penalty = RIDGE * max(np.trace(xtx) / k, 1.0) * np.eye(k)
-            penalty[0, 0] = 0.0
-            beta = np.linalg.solve(xtx + penalty, xty)
-            sse = float(r["yty"] - 2.0 * beta @ xty + beta @ xtx @ beta)
-            sd = math.sqrt(max(sse, 0.0) / (n - 1.0)) if n > 1 else float("nan")
-            rows.append((r["metric"], beta.tolist(), sd))
-        yield pd.DataFrame(rows, columns=["metric", "beta", "sd"])
+
+    def solve(batches):
+        for pdf in batches:
+            rows = []
+            for _, r in pdf.iterrows():
+                xtx = np.zeros((k, k))
+                idx = 0
+                flat = np.asarray(r["xtx"], dtype=float)
+                for i in range(k):
+                    for j in range(i, k):
+                        xtx[i, j] = xtx[j, i] = flat[idx]
+                        idx += 1
+                xty = np.asarray(r["xty"], dtype=float)
+                n = float(r["n"])
+                penalty = ridge * max(np.trace(xtx) / k, 1.0) * np.eye(k)
+                penalty[0, 0] = 0.0
+                beta = np.linalg.solve(xtx + penalty, xty)
+                sse = float(r["yty"] - 2.0 * beta @ xty + beta @ xtx @ beta)
+                sd = math.sqrt(max(sse, 0.0) / (n - 1.0)) if n > 1 else float("nan")
+                rows.append((r["metric"], beta.tolist(), sd))
+            yield pd.DataFrame(rows, columns=["metric", "beta", "sd"])
+
+    return solve
 
 
 def forecast_band(long: DataFrame, holdout: int = 1, min_points: int = 3 * N_FEATURES) -> DataFrame:
@@ -91,7 +94,7 @@ def forecast_band(long: DataFrame, holdout: int = 1, min_points: int = 3 * N_FEA
                   F.array(*[F.sum(fi * y) for fi in f]).alias("xty"),
                   F.sum(y * y).alias("yty"))
              .filter(F.col("n") >= min_points))
-    coef = stats.mapInPandas(_solve, "metric string, beta array<double>, sd double")
+    coef = stats.mapInPandas(_solver(N_FEATURES, RIDGE), "metric string, beta array<double>, sd double")
     dot = F.aggregate(F.zip_with("beta", "f", lambda b, v: b * v), F.lit(0.0), lambda acc, v: acc + v)
     return (points.join(F.broadcast(coef), "metric")
             .withColumn("yhat", dot)

@@ -159,7 +159,7 @@ _BACKFILL_SCHEMA = ("metric string, ts timestamp, y double, yhat double, lower d
 def _refit_day(train_seconds: int, first_target: float, last_target: float):
     """Per (metric, target day): refit the seasonal baseline before each bucket of that day."""
 
-    def fit(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("x")
         x_all = pdf["x"].to_numpy(dtype=float)
         y_all = pdf["value"].to_numpy(dtype=float)

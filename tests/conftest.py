@@ -13,8 +13,14 @@ def data_root(sf: str = "sf0.01") -> str:
     return os.path.join(base, sf)
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package for the few pandas steps.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        [REPO] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
     shared = tempfile.mkdtemp(prefix="pulseboard-tests-")
     builder = (SparkSession.builder.master("local[4]").appName("pulseboard-tests")
                .config("spark.sql.shuffle.partitions", "8")

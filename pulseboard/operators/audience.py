@@ -84,21 +84,29 @@ def rolling_active_users(active: DataFrame, first: dt.date, last: dt.date,
     ``[a, a + window)``. Clipping that interval at the user's next active day
     makes the intervals of one user disjoint, so each contributes a ``+1`` at its
     start and a ``-1`` at its end; a running sum of those deltas over dates is the
-    MAU. The per-user window is at most one row per active day, and the final
-    running sum runs over the per-date table, whose size is the number of days.
+    MAU.
 
-    ``active`` holds distinct ``(user_id, date)``; it must include the
-    ``window - 1`` days before ``first``.
+    Each user's active days are gathered into one sorted set by a partial
+    ``collect_set`` (at most one entry per day of the range, however many
+    events the user has), the intervals are built with array functions, and
+    a single explode feeds one aggregation by date. The final running sum runs
+    over the per-date table, whose size is the number of days.
+
+    ``active`` holds ``(user_id, date)`` rows (repeats allowed); it must cover
+    the ``window - 1`` days before ``first``.
     """
     first, last = as_date(first), as_date(last)
-    by_user = Window.partitionBy("user_id").orderBy("date")
-    covered = (active
-               .withColumn("next_day", F.lead("date").over(by_user))
-               .withColumn("end_day", F.least(F.date_add("date", window),
-                                              F.coalesce("next_day", F.date_add("date", window)))))
-    deltas = (covered.select("date", F.lit(1).alias("delta"), F.lit(1).alias("dau"))
-              .unionByName(covered.select(F.col("end_day").alias("date"), F.lit(-1).alias("delta"),
-                                          F.lit(0).alias("dau")))
+    per_user = active.groupBy("user_id").agg(F.array_sort(F.collect_set("date")).alias("days"))
+
+    def interval(day, i):
+        following = F.try_element_at("days", (i + 2).cast("int"))
+        expires = F.date_add(day, window)
+        end = F.least(expires, F.coalesce(following, expires))
+        return F.array(F.struct(day.alias("date"), F.lit(1).alias("delta"), F.lit(1).alias("dau")),
+                       F.struct(end.alias("date"), F.lit(-1).alias("delta"), F.lit(0).alias("dau")))
+
+    events = per_user.select(F.explode(F.flatten(F.transform("days", interval))).alias("e"))
+    deltas = (events.select("e.*")
               .filter(F.col("date") <= date_lit(last))
               .groupBy("date")
               .agg(F.sum("delta").alias("delta"), F.sum("dau").alias("DAU")))
@@ -110,6 +118,12 @@ def rolling_active_users(active: DataFrame, first: dt.date, last: dt.date,
                     F.col("MAU").cast("bigint").alias("MAU")))
 
 
+def user_days(events: DataFrame, first: dt.date, last: dt.date, user: str = "user_id") -> DataFrame:
+    """``(user_id, date)`` of every row in range, repeats kept (cheaper than a distinct)."""
+    return (events.filter(in_days("time", first, last))
+            .select(F.col(user).alias("user_id"), utc_day("time").alias("date")))
+
+
 def stickiness(events: DataFrame, as_of: dt.date, window: int = 30, days: int = 30) -> DataFrame:
     """``100 * DAU / MAU`` per date in ``as_of - days .. as_of``.
 
@@ -118,7 +132,7 @@ def stickiness(events: DataFrame, as_of: dt.date, window: int = 30, days: int =
     """
     as_of = as_date(as_of)
     first = as_of - dt.timedelta(days=days)
-    active = active_days(events, first - dt.timedelta(days=window - 1), as_of)
+    active = user_days(events, first - dt.timedelta(days=window - 1), as_of)
     return (rolling_active_users(active, first, as_of, window)
             .withColumn("stickiness", F.lit(100.0) * ratio("DAU", "MAU")))
 
@@ -142,12 +156,16 @@ def product_overlap(feed: DataFrame, messages: DataFrame, first: dt.date,
                     last: dt.date) -> DataFrame:
     """Per date with feed rows: feed users who have ever sent a message and those who never have.
 
-    One left join of the day's distinct feed users against the distinct
-    senders of all time answers both questions; NULL receivers play no part.
+    Feed days are gathered per user (a sorted set bounded by the range's
+    days), so the left join with the distinct senders of all time is keyed by
+    user on both sides and needs no further shuffle of the event rows; one
+    explode then counts each date. NULL receivers play no part.
     """
-    users = active_days(feed, first, last)
-    flagged = users.join(senders(messages).withColumn("is_sender", F.lit(True)), "user_id", "left")
-    return (flagged.groupBy("date")
+    days = (user_days(feed, first, last).groupBy("user_id")
+            .agg(F.collect_set("date").alias("days")))
+    flagged = days.join(senders(messages).withColumn("is_sender", F.lit(True)), "user_id", "left")
+    return (flagged.select(F.explode("days").alias("date"), "is_sender")
+            .groupBy("date")
             .agg(F.count_if(F.col("is_sender").isNotNull()).alias("dau_both"),
                  F.count_if(F.col("is_sender").isNull()).alias("dau_feed_only")))
 

@@ -172,7 +172,7 @@ def _series_sql(filled: bool = False) -> str:
     start, end = series.series_range(D.NOW, D.SERIES_DAYS, D.BUCKET_SECONDS)
     bucket = "make_timestamp(CAST(floor(epoch_us(t) / 900000000) * 900000000 AS BIGINT))"
     fb = f"""SELECT {bucket} AS ts, count(DISTINCT user_id) AS DAU_feed,
-                count_if(act = 'like') AS likes, count_if(act = 'view') AS views
+                count(*) FILTER (WHERE act = 'like') AS likes, count(*) FILTER (WHERE act = 'view') AS views
          FROM ({FEED}) WHERE t >= {ts_sql(start)} AND t < {ts_sql(end)} GROUP BY 1"""
     mb = f"""SELECT {bucket} AS ts, count(DISTINCT user_id) AS DAU_messages,
                 count(*) AS messages_sent

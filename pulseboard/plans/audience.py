@@ -74,25 +74,25 @@ _Y = D.AS_OF - dt.timedelta(days=1)
 
 DAILY_FEED_KPIS_SQL = f"""
 WITH f AS ({FEED})
-SELECT d AS date, count(DISTINCT user_id) AS DAU, count_if(act = 'like') AS likes,
-       count_if(act = 'view') AS views,
-       CAST(count_if(act = 'like') AS DOUBLE) / nullif(count_if(act = 'view'), 0) AS CTR
+SELECT d AS date, count(DISTINCT user_id) AS DAU, count(*) FILTER (WHERE act = 'like') AS likes,
+       count(*) FILTER (WHERE act = 'view') AS views,
+       CAST(count(*) FILTER (WHERE act = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE act = 'view'), 0) AS CTR
 FROM f WHERE d = {date_sql(_Y)} GROUP BY d
 """
 
 WEEKLY_FEED_KPIS_SQL = f"""
 WITH f AS ({FEED})
-SELECT d AS date, count(DISTINCT user_id) AS DAU, count_if(act = 'like') AS likes,
-       count_if(act = 'view') AS views,
-       CAST(count_if(act = 'like') AS DOUBLE) / nullif(count_if(act = 'view'), 0) AS CTR
+SELECT d AS date, count(DISTINCT user_id) AS DAU, count(*) FILTER (WHERE act = 'like') AS likes,
+       count(*) FILTER (WHERE act = 'view') AS views,
+       CAST(count(*) FILTER (WHERE act = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE act = 'view'), 0) AS CTR
 FROM f WHERE d BETWEEN {date_sql(D.AS_OF)} - 7 AND {date_sql(D.AS_OF)} - 1 GROUP BY d
 """
 
 FEED_ENGAGEMENT_SQL = f"""
 WITH f AS ({FEED})
 SELECT d AS date, count(DISTINCT user_id) AS DAU,
-       CAST(count_if(act = 'view') AS DOUBLE) / count(DISTINCT user_id) AS views_per_user,
-       CAST(count_if(act = 'like') AS DOUBLE) / nullif(count_if(act = 'view'), 0) AS CTR
+       CAST(count(*) FILTER (WHERE act = 'view') AS DOUBLE) / count(DISTINCT user_id) AS views_per_user,
+       CAST(count(*) FILTER (WHERE act = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE act = 'view'), 0) AS CTR
 FROM f WHERE d BETWEEN {date_sql(D.AS_OF)} - 30 AND {date_sql(D.AS_OF)} GROUP BY d
 """
 
@@ -138,7 +138,7 @@ s AS (SELECT d, user_id, act, 'os' AS dimension, os AS dimension_value FROM f
       UNION ALL SELECT d, user_id, act, 'gender', CAST(gender AS VARCHAR) FROM f
       UNION ALL SELECT d, user_id, act, 'age', CAST(age AS VARCHAR) FROM f)
 SELECT d AS date, dimension, dimension_value, count(DISTINCT user_id) AS DAU,
-       count_if(act = 'like') AS likes, count_if(act = 'view') AS views,
-       CAST(count_if(act = 'like') AS DOUBLE) / nullif(count_if(act = 'view'), 0) AS CTR
+       count(*) FILTER (WHERE act = 'like') AS likes, count(*) FILTER (WHERE act = 'view') AS views,
+       CAST(count(*) FILTER (WHERE act = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE act = 'view'), 0) AS CTR
 FROM s GROUP BY d, dimension, dimension_value
 """

@@ -205,8 +205,8 @@ def _units_sql(experiment_id: int) -> str:
     return f"""
 WITH e AS (SELECT * FROM experiments WHERE experiment_id = {experiment_id}),
 f AS ({FEED})
-SELECT f.exp_group, f.user_id, count_if(act = 'like') AS likes, count_if(act = 'view') AS views,
-       CAST(count_if(act = 'like') AS DOUBLE) / nullif(count_if(act = 'view'), 0) AS ctr
+SELECT f.exp_group, f.user_id, count(*) FILTER (WHERE act = 'like') AS likes, count(*) FILTER (WHERE act = 'view') AS views,
+       CAST(count(*) FILTER (WHERE act = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE act = 'view'), 0) AS ctr
 FROM f, e
 WHERE f.d BETWEEN e.start_date AND e.end_date AND list_contains(e.exp_groups, f.exp_group)
 GROUP BY f.exp_group, f.user_id
@@ -219,9 +219,9 @@ EXPERIMENT_UNITS_ALL_SQL = f"""
 WITH a AS (SELECT experiment_id, unnest(exp_groups) AS exp_group, start_date, end_date
            FROM experiments),
 f AS ({FEED})
-SELECT a.experiment_id, f.exp_group, f.user_id, count_if(act = 'like') AS likes,
-       count_if(act = 'view') AS views,
-       CAST(count_if(act = 'like') AS DOUBLE) / nullif(count_if(act = 'view'), 0) AS ctr
+SELECT a.experiment_id, f.exp_group, f.user_id, count(*) FILTER (WHERE act = 'like') AS likes,
+       count(*) FILTER (WHERE act = 'view') AS views,
+       CAST(count(*) FILTER (WHERE act = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE act = 'view'), 0) AS ctr
 FROM f JOIN a ON f.exp_group = a.exp_group AND f.d BETWEEN a.start_date AND a.end_date
 GROUP BY a.experiment_id, f.exp_group, f.user_id
 """

@@ -89,8 +89,8 @@ def _daily_metrics_sql(first: str, last: str) -> str:
 WITH f AS ({FEED}), m AS ({MESSAGES}),
 fa AS (SELECT DISTINCT user_id, d FROM f WHERE d BETWEEN ({first}) - 29 AND {last}),
 ma AS (SELECT DISTINCT user_id, d FROM m WHERE d BETWEEN ({first}) - 29 AND {last}),
-fd AS (SELECT d, count(DISTINCT user_id) AS dau, count_if(act = 'view') AS views,
-              count_if(act = 'like') AS likes
+fd AS (SELECT d, count(DISTINCT user_id) AS dau, count(*) FILTER (WHERE act = 'view') AS views,
+              count(*) FILTER (WHERE act = 'like') AS likes
        FROM f WHERE d BETWEEN {first} AND {last} GROUP BY d),
 md AS (SELECT d, count(DISTINCT user_id) AS dau, count(*) AS sent
        FROM m WHERE d BETWEEN {first} AND {last} GROUP BY d),
@@ -129,8 +129,8 @@ FROM spine LEFT JOIN v ON v.metric = spine.metric AND v.date = spine.date
 
 REPORT_SERIES_SQL = f"""
 WITH f AS ({FEED}),
-w AS (SELECT d, count(DISTINCT user_id) AS dau, count_if(act = 'like') AS likes,
-             count_if(act = 'view') AS views
+w AS (SELECT d, count(DISTINCT user_id) AS dau, count(*) FILTER (WHERE act = 'like') AS likes,
+             count(*) FILTER (WHERE act = 'view') AS views
       FROM f WHERE d BETWEEN {_A} - 7 AND {_A} - 1 GROUP BY d)
 SELECT 'weekly' AS section, 'DAU' AS metric, d AS date, CAST(dau AS DOUBLE) AS value FROM w
 UNION ALL SELECT 'weekly', 'likes', d, CAST(likes AS DOUBLE) FROM w
@@ -141,9 +141,9 @@ UNION ALL SELECT 'monthly', metric, date, value FROM ({_daily_metrics_sql(f"{_A}
 
 FEED_REPORT_DAILY_JOB_SQL = f"""
 WITH f AS ({FEED}),
-k AS (SELECT d AS date, count(DISTINCT user_id) AS DAU, count_if(act = 'like') AS likes,
-             count_if(act = 'view') AS views,
-             CAST(count_if(act = 'like') AS DOUBLE) / nullif(count_if(act = 'view'), 0) AS CTR
+k AS (SELECT d AS date, count(DISTINCT user_id) AS DAU, count(*) FILTER (WHERE act = 'like') AS likes,
+             count(*) FILTER (WHERE act = 'view') AS views,
+             CAST(count(*) FILTER (WHERE act = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE act = 'view'), 0) AS CTR
       FROM f WHERE d BETWEEN {_A} - 7 AND {_A} - 1 GROUP BY d)
 SELECT *, CASE WHEN date = {_A} - 1 THEN
   'Report on ' || strftime(date, '%Y-%m-%d') || chr(10) || 'DAU: ' || DAU || chr(10) ||

@@ -1,15 +1,16 @@
 """Resampling: Poisson bootstrap of pooled CTR and A/A subsample tests.
 
-Replicates are expanded with ``explode(sequence(1, n))`` next to each unit and
-folded back with partial aggregation, so a shuffle carries one partial row per
-partition, arm and replicate rather than the expanded rows. Randomness is a
-hash of ``(seed, replicate, user)``, independent of partitioning.
+Bootstrap replicates are expanded with ``explode(sequence(1, n))`` next to each
+unit and folded back with partial aggregation, so a shuffle carries one
+partial row per partition, arm and replicate rather than the expanded rows.
+Randomness comes from the seed, the replicate and the user, never from
+partitioning or row order.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,26 +59,60 @@ def bootstrap_difference(replicates: DataFrame, a, b, group_col: str = "exp_grou
                       F.avg(F.when(F.col("d") > 0, 1.0).otherwise(0.0)).alias("share_positive"))
 
 
-def _keep_fraction(size: int, pool: int) -> float:
-    """Share of an arm to keep as candidates so that ``size`` of them survive with certainty.
+def global_rank(pool: DataFrame, group_col: str, seed: int, partitions: int = 0) -> DataFrame:
+    """Number each group's rows ``0 .. N-1`` in the order of a seeded hash of ``user_id``.
 
-    The expected number kept exceeds ``size`` by eight standard deviations plus
-    a margin; the rare shortfall is detected and redrawn exactly.
+    The rank depends only on the seed and the users, not on how the input is
+    partitioned. Rows are range-partitioned by ``(group, hash, user)`` and
+    checkpointed, so partition ``k`` holds the ``k``-th slice of the order;
+    each row's rank is its position inside its partition plus the sizes of the
+    earlier partitions of its group (a table of groups x partitions).
     """
-    target = size + 8.0 * math.sqrt(size) + 16.0
-    return min(1.0, target / max(pool, 1))
+    keyed = pool.withColumn("_key", F.xxhash64(F.lit(int(seed)), "user_id"))
+    parts = partitions or max(1, keyed.rdd.getNumPartitions())
+    ordered = keyed.repartitionByRange(parts, group_col, "_key", "user_id").checkpoint(eager=True)
+    tagged = ordered.withColumn("_part", F.spark_partition_id())
+    sizes = tagged.groupBy(group_col, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    inside = Window.partitionBy(group_col, "_part").orderBy("_key", "user_id")
+    return (tagged.withColumn("_pos", F.row_number().over(inside) - 1)
+            .join(F.broadcast(offsets), [group_col, "_part"])
+            .withColumn("rank", (F.col("_offset") + F.col("_pos")).cast("bigint"))
+            .drop("_key", "_part", "_pos", "_offset"))
+
+
+def _draw_ranks(arms: list[tuple[int, object, int]], size: int, seed: int):
+    """For each replicate, ``size`` distinct ranks out of each arm's ``N``, without replacement."""
+
+    def draw(batches):
+        for pdf in batches:
+            rows_r, rows_arm, rows_rank = [], [], []
+            for replicate in pdf["replicate"].to_numpy():
+                for code, arm, count in arms:
+                    rng = np.random.default_rng([int(seed), int(replicate), code])
+                    picked = rng.choice(count, size=size, replace=False)
+                    rows_r.append(np.full(size, replicate, dtype=np.int32))
+                    rows_arm.append(np.full(size, code, dtype=np.int32))
+                    rows_rank.append(picked.astype(np.int64))
+            if rows_r:
+                yield pd.DataFrame({"replicate": np.concatenate(rows_r),
+                                    "arm_code": np.concatenate(rows_arm),
+                                    "rank": np.concatenate(rows_rank)})
+
+    return draw
 
 
 def aa_resample(units: DataFrame, a, b, n: int = 10000, size: int = 500, seed: int = 0,
                 value_col: str = "ctr", group_col: str = "exp_group") -> DataFrame:
     """For each replicate ``1..n``, a Welch test between ``size``-user subsamples of arms a and b.
 
-    Replicate ``r`` takes, in each arm, the ``size`` units with the smallest
-    ``uniform(seed, r, arm, user)``: a uniformly random subset without
-    replacement, independent across replicates. Units whose draw is far above
-    the ``size``-th smallest are dropped before ranking, so the ranking shuffle
-    holds about ``size`` rows per replicate and arm; any replicate left short
-    by that cut is redrawn from the full arm, so the sample is exact.
+    Each arm's units are numbered by a seeded hash order (``global_rank``);
+    replicate ``r`` draws ``size`` distinct numbers per arm without
+    replacement from a generator seeded by ``(seed, r, arm)``, and an
+    equi-join on ``(arm, rank)`` fetches the values. The work is
+    ``n * size`` drawn rows plus one pass over the units, whatever the arm
+    sizes, and the draws do not depend on partitioning.
     Raises if an arm has fewer than ``size`` units with a value.
     """
     pool = units.filter(F.col(group_col).isin(a, b) & F.col(value_col).isNotNull()) \
@@ -86,35 +121,18 @@ def aa_resample(units: DataFrame, a, b, n: int = 10000, size: int = 500, seed: i
     for arm in (a, b):
         if counts.get(arm, 0) < size:
             raise ValueError(f"arm {arm} has {counts.get(arm, 0)} units, fewer than size={size}")
-    keep = {arm: _keep_fraction(size, counts[arm]) for arm in (a, b)}
-    limit = F.when(F.col(group_col) == F.lit(a), F.lit(keep[a])).otherwise(F.lit(keep[b]))
-    draw = uniform(seed, "replicate", group_col, "user_id")
-
-    def draws(rows: DataFrame, cut) -> DataFrame:
-        expanded = rows.select("*", _replicates(n)).withColumn("u", draw)
-        return expanded if cut is None else expanded.filter(F.col("u") < cut)
-
-    candidates = draws(pool, limit)
-    by_arm = Window.partitionBy("replicate", group_col).orderBy("u", "user_id")
-    picked = candidates.withColumn("pos", F.row_number().over(by_arm)).filter(F.col("pos") <= size)
-
-    # Every (replicate, arm) pair must hold ``size`` units; pairs the cut left
-    # short (or empty) are redrawn from the whole arm.
     spark = units.sparkSession
-    pairs = (spark.range(1, n + 1).select(F.col("id").cast("int").alias("replicate"))
-             .select("replicate", F.explode(F.array(F.lit(a), F.lit(b))).alias(group_col)))
-    got = picked.groupBy("replicate", group_col).agg(F.count(F.lit(1)).alias("got"))
-    short = (pairs.join(got, ["replicate", group_col], "left")
-             .filter(F.coalesce(F.col("got"), F.lit(0)) < size).select("replicate", group_col))
-    short_rows = short.collect()
-    if short_rows:
-        redo = spark.createDataFrame(short_rows, short.schema)
-        full = (draws(pool, None).join(F.broadcast(redo), ["replicate", group_col], "left_semi")
-                .withColumn("pos", F.row_number().over(by_arm)).filter(F.col("pos") <= size))
-        picked = picked.join(F.broadcast(redo), ["replicate", group_col], "left_anti") \
-            .unionByName(full)
+    ranked = global_rank(pool, group_col, seed)
+    arms = [(0, a, int(counts[a])), (1, b, int(counts[b]))]
+    replicates = spark.range(1, n + 1, numPartitions=max(1, min(n, 2 * spark.sparkContext.defaultParallelism)))
+    draws = (replicates.select(F.col("id").cast("int").alias("replicate"))
+             .mapInPandas(_draw_ranks(arms, size, seed), "replicate int, arm_code int, rank bigint"))
+    codes = spark.createDataFrame([(code, arm) for code, arm, _ in arms],
+                                  f"arm_code int, {group_col} {dict(pool.dtypes)[group_col]}")
+    picked = (draws.join(F.broadcast(codes), "arm_code")
+              .join(ranked.select(group_col, "rank", "value"), [group_col, "rank"]))
     samples = picked.select("replicate",
-                            F.when(F.col(group_col) == F.lit(a), F.lit(sig.SAMPLE_A))
+                            F.when(F.col("arm_code") == 0, F.lit(sig.SAMPLE_A))
                             .otherwise(F.lit(sig.SAMPLE_B)).alias("sample"), "value")
     tests = sig.welch_ttest(samples, ["replicate"])
     return tests.select(F.col("replicate").cast("int").alias("replicate"), "n_a", "n_b", "mean_a",

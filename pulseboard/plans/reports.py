@@ -173,3 +173,36 @@ SELECT d AS date, sum(n)::BIGINT AS row_count, sum(n - 1)::BIGINT AS repeated_ro
        count(DISTINCT user_id) AS users
 FROM h GROUP BY d
 """
+
+
+def _report_lines_sql() -> str:
+    rows = ", ".join(f"('{s}', {i}, '{label}', '{metric}', {-1 if places is None else places})"
+                     for i, (s, label, metric, places) in enumerate(reports.REPORT_LINES))
+    return f"SELECT * FROM (VALUES {rows}) AS t(section, pos, label, metric, places)"
+
+
+def _number_sql(column: str) -> str:
+    return (f"coalesce(CASE WHEN places < 0 THEN CAST(CAST({column} AS BIGINT) AS VARCHAR) "
+            f"WHEN places = 2 THEN CAST(round({column}, 2) AS VARCHAR) "
+            f"ELSE CAST(round({column}, 3) AS VARCHAR) END, 'None')")
+
+
+_YWM = " ".join([f"{D.AS_OF - dt.timedelta(days=1)} (yesterday)/{D.AS_OF - dt.timedelta(days=7)}"
+                 f" (week ago)/{D.AS_OF - dt.timedelta(days=30)} (month ago):"])
+
+FULL_REPORT_JOB_SQL = f"""
+WITH c AS ({PERIOD_COMPARISON_SQL}),
+p AS (SELECT metric, max(CASE WHEN anchor = 'yesterday' THEN value END) AS y,
+             max(CASE WHEN anchor = 'week_ago' THEN value END) AS w,
+             max(CASE WHEN anchor = 'month_ago' THEN value END) AS m
+      FROM c GROUP BY metric),
+layout AS ({_report_lines_sql()}),
+titles AS (SELECT * FROM (VALUES ('feed', 'feed'), ('messages', 'messages'),
+                                 ('feed_and_messages', 'feed and messages')) AS t(section, title)),
+l AS (SELECT section, pos, label || ': ' || {_number_sql('y')} || '/' || {_number_sql('w')} || '/'
+             || {_number_sql('m')} AS line
+      FROM layout LEFT JOIN p USING (metric))
+SELECT section, 'Report on ' || title || ' {_YWM}' || chr(10) || string_agg(line, chr(10) ORDER BY pos)
+       AS text
+FROM l JOIN titles USING (section) GROUP BY section, title
+"""

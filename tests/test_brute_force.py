@@ -210,3 +210,16 @@ def test_alert_backfill_matches_direct_refit(spark):
         assert row["upper"] - row["yhat"] == pytest.approx(Z_80 * sd, rel=1e-6)
         checked += 1
     assert checked == len(got)
+
+
+def test_global_rank_is_dense_and_ignores_partitioning(spark):
+    units, rows = _units(spark)
+    pool = units.select("exp_group", "user_id")
+    one = {(r["exp_group"], r["user_id"]): r["rank"]
+           for r in resampling.global_rank(pool.repartition(1), "exp_group", 5).collect()}
+    many = {(r["exp_group"], r["user_id"]): r["rank"]
+            for r in resampling.global_rank(pool.repartition(6), "exp_group", 5, 3).collect()}
+    assert one == many
+    for arm in (0, 1):
+        ranks = sorted(v for (g, _), v in one.items() if g == arm)
+        assert ranks == list(range(len(ranks)))

@@ -23,7 +23,8 @@ CASES = [
     (alerts, "anomaly_threshold"), (alerts, "anomaly_iqr"), (alerts, "alert_messages"),
     (alerts, "alert_context"), (alerts, "seasonal_baseline"), (alerts, "seasonal_alerts"),
     (reports, "period_comparison"), (reports, "report_series"),
-    (reports, "feed_report_daily_job"), (reports, "feed_quality_daily"),
+    (reports, "feed_report_daily_job"), (reports, "full_report_job"),
+    (reports, "feed_quality_daily"),
     (export, "feed_export_ingest"), (export, "feed_export_merge"),
 ]
 

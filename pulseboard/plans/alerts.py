@@ -146,16 +146,50 @@ def forecast_view(spark: SparkSession, root: str, now: dt.datetime = D.NOW, hold
     return forecast.forecast_view(forecast.forecast_band(_long(spark, root, now), holdout), n_values)
 
 
+def _seasonal_verdicts(long: DataFrame) -> DataFrame:
+    return (anomaly.seasonal_alerts(anomaly.seasonal_baseline(long, 1), long)
+            .select("metric", "ts", "current_value", "yhat", F.col("lower").alias("yhat_lower"),
+                    F.col("upper").alias("yhat_upper"), "is_alert", "diff", "p"))
+
+
+def _threshold_verdicts(long: DataFrame) -> DataFrame:
+    return (anomaly.anomaly_threshold(long, D.THRESHOLD, latest_only=True)
+            .select("metric", "ts", "current_value", F.lit(None).cast("double").alias("yhat"),
+                    F.lit(None).cast("double").alias("yhat_lower"),
+                    F.lit(None).cast("double").alias("yhat_upper"), "is_alert", "diff",
+                    F.lit(None).cast("double").alias("p")))
+
+
+def _iqr_verdicts(long: DataFrame) -> DataFrame:
+    return (anomaly.latest(anomaly.anomaly_iqr(long))
+            .select("metric", "ts", "current_value", F.lit(None).cast("double").alias("yhat"),
+                    F.col("lower").alias("yhat_lower"), F.col("upper").alias("yhat_upper"),
+                    "is_alert", "diff", F.lit(None).cast("double").alias("p")))
+
+
+# Rules the alert job can apply to the newest bucket; each returns the same columns.
+DETECTORS = {
+    "forecast": _forecast_verdicts,
+    "seasonal": _seasonal_verdicts,
+    "threshold": _threshold_verdicts,
+    "iqr": _iqr_verdicts,
+}
+
+
 def alert_job(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
-              outbox: str | None = None) -> DataFrame:
-    """Periodic alert run: series, forecast-band check of the newest bucket, texts to the outbox."""
-    verdicts = _forecast_verdicts(_long(spark, root, now)).withColumn(
+              outbox: str | None = None, detector: str = "forecast") -> DataFrame:
+    """Periodic alert run: series, a check of the newest bucket, texts to the outbox.
+
+    ``detector`` picks the rule: the forecast band (default), the seasonal
+    baseline band, the day-over-day threshold or the interquartile band.
+    """
+    verdicts = DETECTORS[detector](_long(spark, root, now)).withColumn(
         "text", F.when(F.col("is_alert"),
                        anomaly.alert_text(F.col("metric"), F.col("current_value"), F.col("diff"))))
     path = outbox or sinks.job_store(spark, "alert_job", root, "outbox")
     sinks.to_outbox(spark, path, verdicts.filter("is_alert").select(
         F.lit(ALERT_CHANNEL).alias("channel"), F.col("ts").alias("as_of"),
-        F.concat(F.lit("forecast:"), F.col("metric")).alias("kind"), "text"))
+        F.concat(F.lit(detector + ":"), F.col("metric")).alias("kind"), "text"))
     return verdicts
 
 

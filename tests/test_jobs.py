@@ -128,3 +128,14 @@ def test_redelivered_batches_are_skipped_and_merge_is_idempotent(spark, lines):
     second = export_plans.merge_lines(lines, typed, seen).count()
     assert first == second == 3
     assert spark.read.parquet(seen).count() == 1
+
+
+@pytest.mark.parametrize("detector", ["forecast", "seasonal", "threshold", "iqr"])
+def test_alert_job_detectors_share_one_shape(spark, root, detector):
+    box = fresh(spark, f"alerts-{detector}")
+    out = alerts.alert_job(spark, root, outbox=box, detector=detector)
+    rows = out.collect()
+    assert out.columns == ["metric", "ts", "current_value", "yhat", "yhat_lower", "yhat_upper",
+                           "is_alert", "diff", "p", "text"]
+    assert len({r["ts"] for r in rows}) == 1
+    assert spark.read.parquet(box).count() == sum(1 for r in rows if r["is_alert"])

@@ -67,7 +67,8 @@ def alert_messages(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
     Each text is appended to the outbox once per ``(metric, ts)``, also when
     the job runs again.
     """
-    messages = _latest_alerts(spark, root, now, threshold)
+    run = sinks.job_store(spark, "alerts", root, f"messages/now={as_timestamp(now):%Y%m%dT%H%M%S}")
+    messages = sinks.store_run(_latest_alerts(spark, root, now, threshold), run)
     path = outbox or sinks.job_store(spark, "alerts", root, "outbox")
     sinks.to_outbox(spark, path, messages.select(
         F.lit(ALERT_CHANNEL).alias("channel"), F.col("ts").alias("as_of"),
@@ -186,6 +187,9 @@ def alert_job(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
     verdicts = DETECTORS[detector](_long(spark, root, now)).withColumn(
         "text", F.when(F.col("is_alert"),
                        anomaly.alert_text(F.col("metric"), F.col("current_value"), F.col("diff"))))
+    run = sinks.job_store(spark, "alert_job", root,
+                          f"verdicts/{detector}/now={as_timestamp(now):%Y%m%dT%H%M%S}")
+    verdicts = sinks.store_run(verdicts, run)
     path = outbox or sinks.job_store(spark, "alert_job", root, "outbox")
     sinks.to_outbox(spark, path, verdicts.filter("is_alert").select(
         F.lit(ALERT_CHANNEL).alias("channel"), F.col("ts").alias("as_of"),

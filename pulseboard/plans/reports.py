@@ -42,14 +42,16 @@ def feed_report_daily_job(spark: SparkSession, root: str, as_of: dt.date = D.AS_
     """
     as_of = as_date(as_of)
     kpis = audience.weekly_feed_kpis(tables.feed_actions(spark, root), as_of)
-    result = reports.daily_report_text(kpis, as_of - dt.timedelta(days=1))
+    report = reports.daily_report_text(kpis, as_of - dt.timedelta(days=1))
+    store = series_store or sinks.job_store(spark, "feed_report", root, "series")
+    sinks.overwrite_partitions(report.withColumn("report_date", date_lit(as_of)), store,
+                               "report_date")
+    result = (spark.read.parquet(store).filter(F.col("report_date") == date_lit(as_of))
+              .select("date", "DAU", "likes", "views", "CTR", "text"))
     box = outbox or sinks.job_store(spark, "feed_report", root, "outbox")
     sinks.to_outbox(spark, box, result.filter(F.col("text").isNotNull()).select(
         F.lit(REPORT_CHANNEL).alias("channel"), date_lit(as_of).cast("timestamp").alias("as_of"),
         F.lit("feed_daily").alias("kind"), "text"))
-    store = series_store or sinks.job_store(spark, "feed_report", root, "series")
-    sinks.overwrite_partitions(result.drop("text").withColumn("report_date", date_lit(as_of)),
-                               store, "report_date")
     return result
 
 
@@ -59,6 +61,8 @@ def full_report_job(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF,
     as_of = as_date(as_of)
     feed, messages = _logs(spark, root)
     texts = reports.full_report(reports.period_comparison(feed, messages, as_of), as_of)
+    texts = sinks.store_run(texts, sinks.job_store(spark, "full_report", root,
+                                                   f"texts/as_of={as_of.isoformat()}"))
     box = outbox or sinks.job_store(spark, "full_report", root, "outbox")
     sinks.to_outbox(spark, box, texts.select(
         F.lit(REPORT_CHANNEL).alias("channel"), date_lit(as_of).cast("timestamp").alias("as_of"),

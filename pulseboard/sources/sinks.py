@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> Non
      .partitionBy(partition_column).parquet(path))
 
 
+def store_run(df: DataFrame, path: str) -> DataFrame:
+    """Write one run's result to a new folder under ``path`` and read it back.
+
+    Later steps of the job (outbox rows, the returned frame) read the stored
+    rows instead of computing the result again from the event logs. Every run
+    gets its own folder, so nothing an earlier run wrote is replaced.
+    """
+    target = f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None):
     if exists(spark, path):
         return spark.read.parquet(path)

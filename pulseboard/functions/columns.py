@@ -84,6 +84,15 @@ def in_days(c: str | Column, first: dt.date | str, last: dt.date | str) -> Colum
     return (col(c) >= ts_lit(start)) & (col(c) < ts_lit(stop))
 
 
+def on_days(c: str | Column, days) -> Column:
+    """``day(c)`` is one of ``days``, as an OR of per-day ranges that still prunes the scan."""
+    terms = [in_days(c, d, d) for d in sorted({as_date(d) for d in days})]
+    expr = terms[0]
+    for term in terms[1:]:
+        expr = expr | term
+    return expr
+
+
 def floor_time(c: str | Column, seconds: int) -> Column:
     """Start of the ``seconds``-long bucket holding ``c``, aligned to the epoch (and so to the hour)."""
     step = seconds * 1_000_000

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import as_date, date_lit, ratio
+from pulseboard.functions.columns import as_date, date_lit, on_days, ratio
 from pulseboard.operators import audience
 
 FEED_METRICS = ["feed_dau", "views_per_user", "ctr", "feed_stickiness", "dau_both",
@@ -30,22 +30,28 @@ def _unpivot(df: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def monthly_metrics(feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date,
-                    window: int = 30) -> DataFrame:
+                    window: int = 30, only=None) -> DataFrame:
     """``(metric, date, value)`` for the ten feed, messenger and overlap metrics of each date.
 
     Feed metrics exist on dates with feed rows and messenger metrics on dates
-    with message rows; a value is NULL only when its denominator is 0.
+    with message rows; a value is NULL only when its denominator is 0. With
+    ``only`` (a list of dates), the per-day scans read just those days; the
+    trailing-window user counts still read the window before each of them.
     """
     days = (last - first).days
-    fd = audience.feed_daily(feed, first, last)
+    day_feed, day_messages = feed, messages
+    if only:
+        day_feed = feed.filter(on_days("time", only))
+        day_messages = messages.filter(on_days("time", only))
+    fd = audience.feed_daily(day_feed, first, last)
     fs = audience.stickiness(feed, last, window, days).select("date", F.col("stickiness")
                                                               .alias("feed_stickiness"))
-    ov = audience.product_overlap(feed, messages, first, last)
+    ov = audience.product_overlap(day_feed, messages, first, last)
     feed_wide = (fd.join(fs, "date", "left").join(ov, "date", "left")
                  .select("date", F.col("DAU").alias("feed_dau"),
                          ratio("views", "DAU").alias("views_per_user"), F.col("CTR").alias("ctr"),
                          "feed_stickiness", "dau_both", "dau_feed_only"))
-    md = audience.message_daily(messages, first, last)
+    md = audience.message_daily(day_messages, first, last)
     ms = audience.stickiness(messages, last, window, days).select(
         "date", F.col("stickiness").alias("message_stickiness"))
     message_wide = (md.join(ms, "date", "left")
@@ -74,8 +80,9 @@ def period_comparison(feed: DataFrame, messages: DataFrame, as_of: dt.date) -> D
     """The ten metrics looked up at yesterday, a week ago and a month ago; NULL where absent."""
     as_of = as_date(as_of)
     longest = max(back for _, back in ANCHORS)
+    anchors = [as_of - dt.timedelta(days=back) for _, back in ANCHORS]
     values = monthly_metrics(feed, messages, as_of - dt.timedelta(days=longest),
-                             as_of - dt.timedelta(days=1))
+                             as_of - dt.timedelta(days=1), only=anchors)
     spine = anchor_spine(feed.sparkSession, as_of)
     return (spine.join(values, ["metric", "date"], "left")
             .select("metric", "anchor", "date", "value"))

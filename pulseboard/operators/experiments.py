@@ -122,25 +122,66 @@ def linearized_likes(units: DataFrame, control, by: list[str] | None = None,
                              F.col("likes").cast("double") - F.col("c") * F.col("views")).drop("c")
 
 
+def exact_quantile(values: DataFrame, keys: list[str], q: float, value_col: str = "value",
+                   accuracy: int = 10000) -> DataFrame:
+    """Per group, the value at 0-based position ``min(floor(q * m), m - 1)`` of its sorted values.
+
+    No group is ever sorted whole. ``percentile_approx`` brackets the target
+    rank (its rank error is at most ``m / accuracy``), the values below the
+    bracket are only counted, and the values inside it are reduced to
+    ``(value, count)`` pairs, so ties collapse and the exact pick runs over a
+    handful of distinct values. A group whose bracket misses the target (the
+    summary's guarantee makes this a safeguard) is resolved by a full sort of
+    that group alone. Returns ``*keys, m, quantile``; groups without values are absent.
+    """
+    v = F.col(value_col)
+    present = values.filter(v.isNotNull())
+    margin = 4.0 / accuracy
+    lo_q, hi_q = max(0.0, q - margin), min(1.0, q + margin)
+    stats = (present.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("m"),
+                  F.percentile_approx(value_col, [lo_q, hi_q], accuracy).alias("bracket"))
+             .withColumn("k", F.least(F.floor(F.lit(q) * F.col("m")), F.col("m") - 1).cast("bigint"))
+             .withColumn("lo", F.col("bracket")[0]).withColumn("hi", F.col("bracket")[1])
+             .drop("bracket"))
+    banded = present.join(stats, keys)
+    counted = banded.groupBy(*keys).agg(
+        F.count_if(v < F.col("lo")).alias("below"),
+        F.count_if(v <= F.col("hi")).alias("upto"))
+    checked = stats.join(counted, keys).withColumn(
+        "covered", (F.col("below") <= F.col("k")) & (F.col("upto") > F.col("k")))
+    inside = (banded.filter((v >= F.col("lo")) & (v <= F.col("hi")))
+              .groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("c")))
+    running = Window.partitionBy(*keys).orderBy(value_col) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = (inside.join(checked.filter("covered").select(*keys, "k", "below", "m"), keys)
+              .withColumn("through", F.col("below") + F.sum("c").over(running))
+              .filter((F.col("through") > F.col("k")) & (F.col("through") - F.col("c") <= F.col("k")))
+              .select(*keys, "m", F.col(value_col).alias("quantile")))
+    missed = checked.filter(~F.col("covered")).select(*keys, "k", "m")
+    ordered = Window.partitionBy(*keys).orderBy(value_col)
+    fallback = (present.join(missed, keys)
+                .withColumn("pos", F.row_number().over(ordered) - 1)
+                .filter(F.col("pos") == F.col("k"))
+                .select(*keys, "m", F.col(value_col).alias("quantile")))
+    return picked.unionByName(fallback)
+
+
 def bucket_metrics(units: DataFrame, buckets: int = 50, q: float = 0.9) -> DataFrame:
     """Per arm and hash bucket: users, pooled CTR and the exact ``q`` quantile of user CTR.
 
     The quantile is the value at 0-based position ``floor(q * m)`` of the
-    bucket's ``m`` non-null CTRs sorted ascending, clamped to the last one. One
-    window sort per ``(arm, bucket)`` finds it; the aggregation that follows
-    reuses the window's partitioning, so there is a single shuffle.
+    bucket's ``m`` non-null CTRs sorted ascending, clamped to the last one,
+    found by ``exact_quantile`` without sorting any bucket whole.
     """
+    keys = ["exp_group", "bucket"]
     keyed = units.withColumn("bucket", md5_bucket("user_id", buckets))
-    part = Window.partitionBy("exp_group", "bucket")
-    ordered = part.orderBy(F.col("ctr").asc_nulls_last())
-    ranked = (keyed.withColumn("pos", F.row_number().over(ordered) - 1)
-              .withColumn("m", F.count("ctr").over(part)))
-    pick = F.col("ctr").isNotNull() & \
-        (F.col("pos") == F.least(F.floor(F.lit(q) * F.col("m")), F.col("m") - 1))
-    return (ranked.groupBy("exp_group", "bucket")
-            .agg(F.count(F.lit(1)).alias("users"),
-                 ratio(F.sum("likes"), F.sum("views")).alias("bucket_ctr"),
-                 F.max(F.when(pick, F.col("ctr"))).alias("ctr9")))
+    totals = (keyed.groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("users"),
+                   ratio(F.sum("likes"), F.sum("views")).alias("bucket_ctr")))
+    quantile = exact_quantile(keyed.select(*keys, F.col("ctr").alias("value")), keys, q)
+    return (totals.join(quantile.select(*keys, F.col("quantile").alias("ctr9")), keys, "left")
+            .select(*keys, "users", "bucket_ctr", "ctr9"))
 
 
 def approx_bucket_quantile(units: DataFrame, buckets: int = 50, q: float = 0.9,

@@ -223,3 +223,22 @@ def test_global_rank_is_dense_and_ignores_partitioning(spark):
     for arm in (0, 1):
         ranks = sorted(v for (g, _), v in one.items() if g == arm)
         assert ranks == list(range(len(ranks)))
+
+
+@pytest.mark.parametrize("accuracy", [10000, 1])
+def test_exact_quantile_matches_sorted_position(spark, accuracy):
+    rng = random.Random(17)
+    rows = []
+    for g in range(4):
+        size = [3, 40, 500, 2000][g]
+        # Group 3 holds most rows and one value repeated for a third of them.
+        rows += [(g, float(rng.randint(0, 50)) if g != 3 or k % 3 else 7.0) for k in range(size)]
+    rows += [(4, None)]
+    df = spark.createDataFrame(rows, "g int, value double")
+    got = {r["g"]: r for r in experiments.exact_quantile(df, ["g"], 0.9,
+                                                         accuracy=accuracy).collect()}
+    assert 4 not in got
+    for g in range(4):
+        values = sorted(v for gg, v in rows if gg == g)
+        k = min(int(math.floor(0.9 * len(values))), len(values) - 1)
+        assert got[g]["quantile"] == values[k] and got[g]["m"] == len(values)

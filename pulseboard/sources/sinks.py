@@ -61,18 +61,30 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
     return spark.createDataFrame([], schema)
 
 
-def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows of ``df`` whose ``keys`` the table does not hold yet."""
+def append_new(df: DataFrame, path: str, keys: list[str], since: tuple[str, object] | None = None
+               ) -> None:
+    """Append the rows of ``df`` whose ``keys`` the table does not hold yet.
+
+    ``since = (column, value)`` limits the check to stored rows with
+    ``column >= value``, for tables that keep growing while new rows can only
+    collide with recent ones.
+    """
     spark = df.sparkSession
     existing = read_if_exists(spark, path)
+    if existing is not None and since is not None:
+        existing = existing.filter(F.col(since[0]) >= F.lit(since[1]))
     fresh = df if existing is None else df.join(existing.select(*keys).distinct(), keys, "left_anti")
     fresh.write.mode("append").parquet(path)
 
 
-def to_outbox(spark: SparkSession, path: str, messages: DataFrame) -> None:
-    """Deliver ``(channel, as_of, kind, text)`` rows to the outbox, once per ``(channel, kind, as_of)``."""
+def to_outbox(spark: SparkSession, path: str, messages: DataFrame, since=None) -> None:
+    """Deliver ``(channel, as_of, kind, text)`` rows to the outbox, once per ``(channel, kind, as_of)``.
+
+    ``since`` (a timestamp) limits the duplicate check to outbox rows at or after it.
+    """
     rows = messages.select(*[F.col(f.name).cast(f.dataType) for f in OUTBOX_SCHEMA.fields])
-    append_new(rows, path, ["channel", "kind", "as_of"])
+    append_new(rows, path, ["channel", "kind", "as_of"],
+               None if since is None else ("as_of", since))
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:

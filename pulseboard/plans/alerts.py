@@ -23,7 +23,8 @@ def _series(spark, root, now, days=D.SERIES_DAYS, filled=False) -> DataFrame:
 
 
 def _long(spark, root, now, days=D.SERIES_DAYS) -> DataFrame:
-    return series.long_series(_series(spark, root, now, days))
+    """The long series, computed once: every detector step reads the stored copy."""
+    return series.long_series(sinks.materialize(_series(spark, root, now, days)))
 
 
 def metric_series(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
@@ -112,8 +113,9 @@ def alert_backfill(spark: SparkSession, root: str, start: dt.datetime | None = N
     history = start - dt.timedelta(days=train_days)
     wide = series.feed_buckets(feed, history, end).join(
         series.message_buckets(messages, history, end), "ts", "inner")
-    wide = (wide.withColumn("CTR", F.try_divide(F.col("likes").cast("double"), F.col("views")))
-            .withColumn("hm", F.date_format("ts", "HH:mm")))
+    wide = sinks.materialize(
+        wide.withColumn("CTR", F.try_divide(F.col("likes").cast("double"), F.col("views")))
+        .withColumn("hm", F.date_format("ts", "HH:mm")))
     return anomaly.alert_backfill(series.long_series(wide), start, end, train_days)
 
 

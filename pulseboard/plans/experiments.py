@@ -14,18 +14,20 @@ from pulseboard.operators import resampling as rs
 from pulseboard.operators import significance as sig
 from pulseboard.plans import defaults as D
 from pulseboard.plans.sql_parts import FEED
-from pulseboard.sources import tables
+from pulseboard.sources import sinks, tables
 
 
 def _experiment(spark: SparkSession, root: str, experiment_id: int) -> dict:
     return tables.experiment_row(tables.experiments(spark, root), experiment_id)
 
 
-def _units(spark: SparkSession, root: str, experiment_id: int) -> tuple[DataFrame, dict]:
+def _units(spark: SparkSession, root: str, experiment_id: int,
+           shared: bool = False) -> tuple[DataFrame, dict]:
+    """The experiment's unit table; ``shared`` stores it once for jobs that read it many times."""
     exp = _experiment(spark, root, experiment_id)
     units = ex.user_ctr(tables.feed_actions(spark, root), exp["start_date"], exp["end_date"],
                         exp["exp_groups"])
-    return units, exp
+    return (sinks.materialize(units) if shared else units), exp
 
 
 def user_ctr(spark: SparkSession, root: str, experiment_id: int = 2) -> DataFrame:
@@ -75,7 +77,7 @@ def smoothed_ctr(spark: SparkSession, root: str, experiment_id: int = 2,
 def smoothed_ctr_tests(spark: SparkSession, root: str, experiment_id: int = 2,
                        alpha: float = 5.0) -> DataFrame:
     """Welch and Mann-Whitney tests of smoothed user CTR."""
-    units, exp = _units(spark, root, experiment_id)
+    units, exp = _units(spark, root, experiment_id, shared=True)
     smoothed = ex.smoothed_ctr(units, alpha)
     return sig.both_tests(_samples(smoothed, exp, "smoothed_ctr"))
 
@@ -103,7 +105,7 @@ def bucket_metrics(spark: SparkSession, root: str, experiment_id: int = 2, bucke
 def bucket_tests(spark: SparkSession, root: str, experiment_id: int = 2,
                  buckets: int = 50) -> DataFrame:
     """Welch and Mann-Whitney tests on bucket CTR."""
-    units, exp = _units(spark, root, experiment_id)
+    units, exp = _units(spark, root, experiment_id, shared=True)
     return sig.both_tests(_samples(ex.bucket_metrics(units, buckets), exp, "bucket_ctr"))
 
 
@@ -123,7 +125,7 @@ def linearized_likes(spark: SparkSession, root: str, experiment_id: int = 3) ->
 def aa_resample(spark: SparkSession, root: str, experiment_id: int = 1,
                 n: int = D.REPLICATES_AA, size: int = D.AA_SIZE, seed: int = D.SEED) -> DataFrame:
     """Welch tests between seeded equal-size subsamples of the two arms, per replicate."""
-    units, exp = _units(spark, root, experiment_id)
+    units, exp = _units(spark, root, experiment_id, shared=True)
     return rs.aa_resample(units, exp["control_group"], exp["treatment_group"], n, size, seed)
 
 
@@ -161,7 +163,7 @@ def ab_test_job(spark: SparkSession, root: str, experiment_id: int = 2, alpha: f
 
     The unit table is computed once and shared by all six tests.
     """
-    units, exp = _units(spark, root, experiment_id)
+    units, exp = _units(spark, root, experiment_id, shared=True)
     parts = []
     for name, frame, column in (("ctr", units, "ctr"),
                                 ("smoothed", ex.smoothed_ctr(units, alpha), "smoothed_ctr"),
@@ -179,7 +181,7 @@ def linearized_test_job(spark: SparkSession, root: str, experiment_ids=(3, 4)) -
     """Welch tests on raw CTR and on linearized likes, per experiment, in one job."""
     feed = tables.feed_actions(spark, root)
     exps = tables.experiments(spark, root).filter(F.col("experiment_id").isin(*experiment_ids))
-    units = ex.experiment_units_all(feed, exps)
+    units = sinks.materialize(ex.experiment_units_all(feed, exps))
     roles = exps.select("experiment_id", "control_group", "treatment_group")
     units = units.join(F.broadcast(roles), "experiment_id")
     lin = ex.linearized_likes(units, None, by=["experiment_id"], control_col="control_group")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.session import exists, store_path
+from pulseboard.session import exists, shared_dir, store_path
 
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType()),
@@ -41,6 +41,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> Non
      .partitionBy(partition_column).parquet(path))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
+
+    Used for small intermediates (a metric series, a unit table) that several
+    later steps read: the event logs are scanned once, and a lost executor
+    re-reads the stored copy instead of recomputing its lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def store_run(df: DataFrame, path: str) -> DataFrame:
     """Write one run's result to a new folder under ``path`` and read it back.
 

@@ -36,8 +36,8 @@ def merge_lines(lines: DataFrame, typed_path: str, redelivery_path: str) -> Data
     in the table are never changed, so rerunning over the same or a larger set
     of batches adds nothing twice.
     """
-    repeats = export.redelivered_batches(lines)
-    sinks.append_new(repeats, redelivery_path, ["batch_id"])
+    sinks.append_new(export.redelivered_batches(lines), redelivery_path, ["batch_id"])
+    repeats = lines.sparkSession.read.parquet(redelivery_path)
     fresh = lines.join(repeats.select("batch_id"), "batch_id", "left_anti")
     rows = export.valid_rows(export.parse_lines(fresh))
     sinks.append_new(rows, typed_path, ["batch_id", "line_no"])

@@ -38,3 +38,17 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType,
     """Tab-separated files with a header line, typed by an explicit schema (no inference)."""
     return (spark.read.option("sep", "\t").option("header", "true").option("nullValue", null_token)
             .option("mode", "PERMISSIVE").schema(schema).csv(path))
+
+
+def append_to_database(df: DataFrame, url: str, table: str, *, batch_size: int = 10000,
+                       options: dict[str, str] | None = None) -> None:
+    """Append rows to a database table over JDBC, one connection per partition.
+
+    Appends are not idempotent on the database side: use it for tables the
+    database itself de-duplicates, or write one partition of a day at a time.
+    """
+    writer = (df.write.format("jdbc").option("url", url).option("dbtable", table)
+              .option("batchsize", str(batch_size)).mode("append"))
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.save()

@@ -322,3 +322,42 @@ SELECT *, avg(abs(e)) OVER (PARTITION BY metric) AS mae,
        avg(abs(round(p, 2))) OVER (PARTITION BY metric) AS mape
 FROM h
 """
+
+
+def _backfill_sql() -> str:
+    bucket = "make_timestamp(CAST(floor(epoch_us(t) / 900000000) * 900000000 AS BIGINT))"
+    feed = f"""SELECT {bucket} AS ts, count(DISTINCT user_id) AS DAU_feed,
+                 count(*) FILTER (WHERE act = 'like') AS likes,
+                 count(*) FILTER (WHERE act = 'view') AS views FROM ({FEED}) GROUP BY 1"""
+    msgs = f"""SELECT {bucket} AS ts, count(DISTINCT user_id) AS DAU_messages,
+                 count(*) AS messages_sent FROM ({MESSAGES}) GROUP BY 1"""
+    span = (f"(SELECT CAST(min(CAST(make_timestamp(epoch_us(time)) AS DATE)) AS TIMESTAMP) AS lo, "
+            f"CAST(max(CAST(make_timestamp(epoch_us(time)) AS DATE)) + 1 AS TIMESTAMP) AS hi "
+            f"FROM feed_actions)")
+    return f"""
+WITH s AS (SELECT ts, strftime(ts, '%H:%M') AS hm, DAU_feed, likes, views,
+                  CAST(likes AS DOUBLE) / nullif(views, 0) AS CTR, DAU_messages, messages_sent
+           FROM ({feed}) JOIN ({msgs}) USING (ts)),
+l AS ({" UNION ALL ".join(f"SELECT '{m}' AS metric, ts, hm, CAST({m} AS DOUBLE) AS value FROM s"
+                          for m in series.METRICS)}),
+v AS (SELECT metric, ts, hm, value, epoch(ts) AS x FROM l WHERE value IS NOT NULL),
+t AS (SELECT v.* FROM v, {span} AS r WHERE v.ts >= r.lo AND v.ts < r.hi),
+p AS (SELECT t.metric, t.ts AS target, v.x, v.hm, v.value AS y
+      FROM t JOIN v ON v.metric = t.metric AND v.ts >= t.ts - INTERVAL 14 DAY AND v.ts < t.ts),
+fit AS (SELECT metric, target, regr_slope(y, x) AS b, regr_intercept(y, x) AS a FROM p
+        GROUP BY metric, target HAVING count(*) >= 3),
+res AS (SELECT p.*, y - (a + b * x) AS r FROM p JOIN fit USING (metric, target)),
+prof AS (SELECT metric, target, hm, avg(r) AS s FROM res GROUP BY metric, target, hm),
+sd AS (SELECT res.metric, res.target, stddev_samp(r - prof.s) AS sd
+       FROM res JOIN prof USING (metric, target, hm) GROUP BY res.metric, res.target),
+o AS (SELECT t.metric, t.ts, t.value AS y, a + b * t.x + coalesce(tp.s, 0) AS yhat, sd.sd
+      FROM t JOIN fit ON fit.metric = t.metric AND fit.target = t.ts
+      JOIN sd ON sd.metric = t.metric AND sd.target = t.ts
+      LEFT JOIN prof AS tp ON tp.metric = t.metric AND tp.target = t.ts AND tp.hm = t.hm)
+SELECT metric, ts, y, yhat, yhat - 1.2815516 * sd AS lower, yhat + 1.2815516 * sd AS upper,
+       coalesce(y < yhat - 1.2815516 * sd OR y > yhat + 1.2815516 * sd, false) AS is_alert
+FROM o
+"""
+
+
+ALERT_BACKFILL_SQL = _backfill_sql()

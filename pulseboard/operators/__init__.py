@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: audience, activity, experiments, series, detectors, reports."""

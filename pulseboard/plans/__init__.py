@@ -1,0 +1 @@
+"""Runnable jobs over a folder of tables, each with defaults and, where exact, its reference SQL."""

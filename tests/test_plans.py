@@ -11,9 +11,11 @@ from pulseboard.plans import activity, alerts, audience, experiments, reports
 TIME_FILTERED = [
     (audience, "daily_feed_kpis"), (audience, "feed_stickiness"), (audience, "dau_feed_only"),
     (activity, "dimension_slices"), (experiments, "user_ctr"), (experiments, "bucket_metrics"),
-    (alerts, "metric_series"), (alerts, "anomaly_iqr"), (reports, "period_comparison"),
+    (alerts, "metric_series"), (alerts, "metric_series_filled"), (reports, "period_comparison"),
 ]
-PYTHON_FREE = TIME_FILTERED + [(experiments, "ab_tests_by_experiment"), (reports, "feed_quality_daily"),
+# Detector jobs read a stored copy of the series, so only their own plans are inspected here.
+PYTHON_FREE = TIME_FILTERED + [(experiments, "ab_tests_by_experiment"),
+                               (reports, "feed_quality_daily"), (alerts, "anomaly_iqr"),
                                (alerts, "seasonal_alerts"), (reports, "approx_rolling_mau")]
 
 

@@ -56,9 +56,8 @@ def anomaly_iqr(spark: SparkSession, root: str, now: dt.datetime = D.NOW, alpha:
     return anomaly.anomaly_iqr(_long(spark, root, now), alpha, radius_seconds)
 
 
-def _latest_alerts(spark, root, now, threshold):
-    return anomaly.alert_messages(
-        anomaly.anomaly_threshold(_long(spark, root, now), threshold, latest_only=True))
+def _latest_alerts(long: DataFrame, threshold: float) -> DataFrame:
+    return anomaly.alert_messages(anomaly.anomaly_threshold(long, threshold, latest_only=True))
 
 
 def alert_messages(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
@@ -69,7 +68,7 @@ def alert_messages(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
     the job runs again.
     """
     run = sinks.job_store(spark, "alerts", root, f"messages/now={as_timestamp(now):%Y%m%dT%H%M%S}")
-    messages = sinks.store_run(_latest_alerts(spark, root, now, threshold), run)
+    messages = sinks.store_run(_latest_alerts(_long(spark, root, now), threshold), run)
     path = outbox or sinks.job_store(spark, "alerts", root, "outbox")
     sinks.to_outbox(spark, path, messages.select(
         F.lit(ALERT_CHANNEL).alias("channel"), F.col("ts").alias("as_of"),
@@ -81,8 +80,8 @@ def alert_context(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
                   threshold: float = D.THRESHOLD) -> DataFrame:
     """Yesterday's and today's curves of each alerting metric, for the alert chart."""
     now = as_timestamp(now)
-    alerts = _latest_alerts(spark, root, now, threshold)
-    return anomaly.alert_context(_long(spark, root, now), alerts, now.date())
+    long = _long(spark, root, now)
+    return anomaly.alert_context(long, _latest_alerts(long, threshold), now.date())
 
 
 def seasonal_baseline(spark: SparkSession, root: str, now: dt.datetime = D.NOW,

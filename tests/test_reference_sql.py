@@ -51,10 +51,14 @@ def test_odd_tables_match_reference_sql(spark, odd_root, name):
     assert_same(job(spark, odd_root), duck(odd_root), sql)
 
 
-@pytest.mark.parametrize("module,name", [(activity, "dimension_slices"),
-                                         (experiments, "bucket_metrics"),
-                                         (alerts, "anomaly_iqr"),
-                                         (export, "feed_export_ingest")])
+ODD_CASES = [(activity, "dimension_slices"), (activity, "user_activity_all"),
+             (experiments, "bucket_metrics"), (experiments, "experiment_summary"),
+             (alerts, "anomaly_iqr"), (reports, "feed_quality_daily"),
+             (reports, "period_comparison"), (export, "feed_export_ingest"),
+             (export, "feed_export_merge")]
+
+
+@pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
 def test_odd_tables_other_jobs(spark, odd_root, module, name):
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")

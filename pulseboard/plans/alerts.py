@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import as_timestamp, ts_lit
+from pulseboard.functions.columns import as_timestamp
 from pulseboard.operators import anomaly, forecast, series
 from pulseboard.plans import defaults as D
 from pulseboard.plans.sql_parts import FEED, MESSAGES, ts_sql

@@ -24,6 +24,13 @@ WEEKLY_METRICS = ["DAU", "likes", "views", "CTR"]
 ANCHORS = [("yesterday", 1), ("week_ago", 7), ("month_ago", 30)]
 
 
+def _anchors(offsets=None):
+    """Anchor names with their day offsets from ``as_of``; ``offsets`` replaces the defaults in order."""
+    if offsets is None:
+        return ANCHORS
+    return [(name, int(back)) for (name, _), back in zip(ANCHORS, offsets)]
+
+
 def _unpivot(df: DataFrame, metrics: list[str]) -> DataFrame:
     wide = df.select("date", *[F.col(m).cast("double").alias(m) for m in metrics])
     return wide.unpivot(["date"], metrics, "metric", "value")
@@ -70,20 +77,29 @@ def report_series(feed: DataFrame, messages: DataFrame, as_of: dt.date) -> DataF
             .select("section", "metric", "date", "value"))
 
 
-def anchor_spine(spark: SparkSession, as_of: dt.date, metrics=MONTHLY_METRICS) -> DataFrame:
+def anchor_spine(spark: SparkSession, as_of: dt.date, metrics=MONTHLY_METRICS,
+                 offsets=None) -> DataFrame:
     """One row per metric and anchor day (yesterday, a week ago, a month ago)."""
-    rows = [(m, name, as_of - dt.timedelta(days=back)) for m in metrics for name, back in ANCHORS]
+    rows = [(m, name, as_of - dt.timedelta(days=back)) for m in metrics
+            for name, back in _anchors(offsets)]
     return spark.createDataFrame(rows, "metric string, anchor string, date date")
 
 
-def period_comparison(feed: DataFrame, messages: DataFrame, as_of: dt.date) -> DataFrame:
-    """The ten metrics looked up at yesterday, a week ago and a month ago; NULL where absent."""
+def period_comparison(feed: DataFrame, messages: DataFrame, as_of: dt.date,
+                      offsets=None) -> DataFrame:
+    """The ten metrics looked up at yesterday, a week ago and a month ago; NULL where absent.
+
+    ``offsets`` moves the three anchors, for example ``(0, 6, 30)`` to compare the
+    day in progress.
+    """
     as_of = as_date(as_of)
-    longest = max(back for _, back in ANCHORS)
-    anchors = [as_of - dt.timedelta(days=back) for _, back in ANCHORS]
+    chosen = _anchors(offsets)
+    longest = max(back for _, back in chosen)
+    nearest = min(back for _, back in chosen)
+    anchors = [as_of - dt.timedelta(days=back) for _, back in chosen]
     values = monthly_metrics(feed, messages, as_of - dt.timedelta(days=longest),
-                             as_of - dt.timedelta(days=1), only=anchors)
-    spine = anchor_spine(feed.sparkSession, as_of)
+                             as_of - dt.timedelta(days=nearest), only=anchors)
+    spine = anchor_spine(feed.sparkSession, as_of, offsets=offsets)
     return (spine.join(values, ["metric", "date"], "left")
             .select("metric", "anchor", "date", "value"))
 
@@ -114,11 +130,11 @@ SECTION_TITLES = [("feed", "feed"), ("messages", "messages"),
                   ("feed_and_messages", "feed and messages")]
 
 
-def full_report(comparison: DataFrame, as_of: dt.date) -> DataFrame:
+def full_report(comparison: DataFrame, as_of: dt.date, offsets=None) -> DataFrame:
     """Three section texts comparing each metric at yesterday, a week ago and a month ago."""
     as_of = as_date(as_of)
     spark = comparison.sparkSession
-    y, w, m = (as_of - dt.timedelta(days=back) for _, back in ANCHORS)
+    y, w, m = (as_of - dt.timedelta(days=back) for _, back in _anchors(offsets))
     header_dates = f" {y} (yesterday)/{w} (week ago)/{m} (month ago):"
     by_metric = comparison.groupBy("metric").agg(
         *[F.max(F.when(F.col("anchor") == F.lit(name), F.col("value"))).alias(name)

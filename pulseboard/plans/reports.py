@@ -20,10 +20,11 @@ def _logs(spark, root):
     return tables.feed_actions(spark, root), tables.message_actions(spark, root)
 
 
-def period_comparison(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF) -> DataFrame:
-    """Ten metrics at yesterday, a week ago and a month ago."""
+def period_comparison(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF,
+                      offsets=None) -> DataFrame:
+    """Ten metrics at yesterday, a week ago and a month ago (or at other day ``offsets``)."""
     feed, messages = _logs(spark, root)
-    return reports.period_comparison(feed, messages, as_of)
+    return reports.period_comparison(feed, messages, as_of, offsets)
 
 
 def report_series(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF) -> DataFrame:
@@ -56,11 +57,12 @@ def feed_report_daily_job(spark: SparkSession, root: str, as_of: dt.date = D.AS_
 
 
 def full_report_job(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF,
-                    outbox: str | None = None) -> DataFrame:
+                    outbox: str | None = None, offsets=None) -> DataFrame:
     """Three report texts (feed, messenger, overlap) delivered to the outbox in section order."""
     as_of = as_date(as_of)
     feed, messages = _logs(spark, root)
-    texts = reports.full_report(reports.period_comparison(feed, messages, as_of), as_of)
+    texts = reports.full_report(reports.period_comparison(feed, messages, as_of, offsets), as_of,
+                                offsets)
     texts = sinks.store_run(texts, sinks.job_store(spark, "full_report", root,
                                                    f"texts/as_of={as_of.isoformat()}"))
     box = outbox or sinks.job_store(spark, "full_report", root, "outbox")

@@ -158,3 +158,18 @@ def test_dimension_slices_have_equal_totals(spark, root):
     totals = (activity.dimension_slices(acts).groupBy("dimension")
               .agg(*[F.sum(c).alias(c) for c in activity.SLICE_COUNTERS]).collect())
     assert len({tuple(r[c] for c in activity.SLICE_COUNTERS) for r in totals}) == 1
+
+
+def test_period_comparison_anchors_can_move(spark, root):
+    from pulseboard.operators import reports
+    from pulseboard.sources import tables
+    feed, messages = tables.feed_actions(spark, root), tables.message_actions(spark, root)
+    as_of = dt.date(2025, 7, 16)
+    moved = reports.period_comparison(feed, messages, as_of, offsets=(0, 6, 30))
+    dates = {r["anchor"]: r["date"] for r in moved.collect()}
+    assert dates == {"yesterday": as_of, "week_ago": as_of - dt.timedelta(days=6),
+                     "month_ago": as_of - dt.timedelta(days=30)}
+    usual = {(r["metric"], r["anchor"]): r["value"]
+             for r in reports.period_comparison(feed, messages, as_of).collect()}
+    shifted = {(r["metric"], r["anchor"]): r["value"] for r in moved.collect()}
+    assert shifted[("feed_dau", "month_ago")] == usual[("feed_dau", "month_ago")]

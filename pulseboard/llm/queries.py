@@ -3,12 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulseboard.llm import bpe, token_files, warc
+from pulseboard.llm import bpe, language, quality, token_files, warc
 from pulseboard.llm.scratch import Scratch
 from pulseboard.sources.tables import read_table
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document, learning from four fifths of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = language.held_out(F.col("doc_id"))
+    model = language.train(documents.where(~held_out).select("doc_id", "text", "lang"))
+    found = language.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score",
+                        "letters_by_language")
+
+
+def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Score the quality of every document, learning from the labels of four fifths of them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = language.held_out(F.col("doc_id"))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = quality.train(documents, labels.select("doc_id", F.col("quality").alias("label")))
+    scored = quality.add_score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids, and return the count and both digests."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")

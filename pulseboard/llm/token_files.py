@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,7 +38,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 MAGIC = b"DACTOK01"
 BLOCK = 512
 END_ID = 2
-MOST_CHUNKS = 400_000
+MOST_CHUNKS = 1_000_000
 """Distinct chunks a worker remembers before it starts anew; a bound on memory only."""
 
 MANIFEST_SCHEMA = "range int, part int, path string, documents long, tokens long"
@@ -104,12 +105,13 @@ class TokenFile:
 
     def read(self, start: int, end: int) -> np.ndarray:
         """Tokens ``start`` to ``end``, without reading any others."""
-        out = np.zeros(end - start, np.uint32)
-        places, shift = np.arange(end - start), 0
+        places = None
         for level, (chunk, bitmap, ranks) in enumerate(self.levels):
-            if start >= end:
-                break
-            out[places] |= self._at(chunk + start, end - start, np.uint8).astype("u4") << shift
+            found = self._at(chunk + start, end - start, np.uint8).astype("u4")
+            if places is None:
+                out = found
+            else:
+                out[places] |= found << (8 * level)
             if level == len(self.levels) - 1:
                 break
             block = start // BLOCK
@@ -119,7 +121,10 @@ class TokenFile:
             before = start - block * BLOCK
             more = bits[before:before + end - start].astype(bool)
             start = int(self._at(ranks + 8 * block, 1, "<i8")[0]) + int(bits[:before].sum())
-            places, end, shift = places[more], start + int(more.sum()), shift + 8
+            places = np.flatnonzero(more) if places is None else places[more]
+            end = start + len(places)
+            if start == end:
+                break
         return out
 
     def document(self, k: int) -> np.ndarray:
@@ -139,21 +144,20 @@ class BatchEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed little-endian 16- or 32-bit ids are avoided: each id takes 4 bytes."""
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [chunks(text) for text in texts]
-        firsts = self.tokenizer.encode_batch([first for first, _ in cut], add_special_tokens=False)
-        new = set().union(*(rest for _, rest in cut)).difference(self.known)
+        heads = self._library([first for first, _ in cut])
+        new = {x for _, rest in cut for x in rest if x not in self.known}
         if len(self.known) + len(new) > MOST_CHUNKS:
             self.known.clear()
             new = set().union(*(rest for _, rest in cut))
-        new = list(new)
-        for at in range(0, len(new), 5000):
-            part = new[at:at + 5000]
-            made = self.tokenizer.encode_batch([" " + x for x in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in made)))
+        self.known.update(zip(new, self._library([" " + x for x in new])))
         ids = self.known.__getitem__
-        return [np.array(head.ids, "<u4").tobytes() + b"".join(map(ids, rest))
-                for head, (_, rest) in zip(firsts, cut)]
+        return [head + b"".join(map(ids, rest)) for head, (_, rest) in zip(heads, cut)]
+
+    def _library(self, parts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes()
+                for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
 
 @lru_cache(1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import bpe, language, quality, token_files, warc
+from pulseboard.llm import bpe, decontaminate, language, ngram_join, quality, token_files, warc
 from pulseboard.llm.scratch import Scratch
 from pulseboard.sources.tables import read_table
 
@@ -20,6 +20,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
                         "letters_by_language")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Join all documents whose five-word shingles are at least 75 % alike into components."""
+    return ngram_join.link_documents(read_table(spark, folder, "documents"),
+                                     Scratch(spark, "similar"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the passages of all benchmark items in every document."""
+    found = decontaminate.find_passages(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+        Scratch(spark, "benchmark"))
+    return decontaminate.judge(found)
+
+
 def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Score the quality of every document, learning from the labels of four fifths of them."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")

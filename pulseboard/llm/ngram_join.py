@@ -11,7 +11,8 @@ for its own band and the next, which covers all sizes that can be linked.
 1. One pass over the texts makes the signatures. They travel packed, and equal
    ones meet in one place, where each set is paired with the least set of its
    signature. Copies and sets that meet in the same task are reduced beforehand.
-2. These pairs are compared exactly and joined to components.
+2. Pairs that can be similar, judging by how their elements spread over the domain,
+   are compared exactly and joined to components.
 3. Signatures whose sets are not all in one component are looked at again. If
    few sets share one, all its pairs are compared. Sets linked with each other
    share several signatures, so the many sets of a widespread passage need this
@@ -44,6 +45,8 @@ SHINGLE = 5
 FEW = 16
 """Up to so many sets of one signature are all compared, whatever else they share."""
 SMALL_DIFFERENCE = 5
+BROADCAST_ROWS = 1_000_000
+"""Ids of texts to compare are broadcast up to this many (16 MB), and shuffled beyond."""
 PART_CHARS = 12_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 TOPS = [1]
@@ -108,25 +111,49 @@ def set_name(elements: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
+def count_cells(elements: np.ndarray) -> bytes | None:
+    """How many elements fall into each of equal cells of the domain, about four in each."""
+    bits = max(4, len(elements).bit_length() - 2)
+    counts = np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def may_link(x: bytes | None, y: bytes | None, sizes: int, percent: int) -> bool:
+    """Whether two sets of ``sizes`` elements together can be similar enough, judging by cells.
+
+    No cell can hold more common elements than the smaller of its two counts, so
+    no linked pair is ever ruled out.
+    """
+    if x is None or y is None:
+        return True
+    x, y = np.frombuffer(x, np.uint8).astype(int), np.frombuffer(y, np.uint8).astype(int)
+    cells = min(len(x), len(y))
+    common = int(np.minimum(x.reshape(cells, -1).sum(1), y.reshape(cells, -1).sum(1)).sum())
+    return 100 * common >= percent * (sizes - common)
+
+
 PACKED = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()),
-                    ("set", pa.int64()), ("spare", pa.int32()), ("signs", pa.binary()),
-                    ("owners", pa.binary())])
-PACKED_DDL = ("part int, doc_id long, n_shingles long, set long, spare int, signs binary, "
-              "owners binary")
+                    ("set", pa.int64()), ("spare", pa.int32()), ("cells", pa.binary()),
+                    ("signs", pa.binary()), ("owners", pa.binary())])
+PACKED_DDL = ("part int, doc_id long, n_shingles long, set long, spare int, cells binary, "
+              "signs binary, owners binary")
 MET = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set", pa.int64()),
-                 ("spare", pa.int32()), ("sign", pa.int64()), ("least", pa.int64())])
-MET_DDL = "doc_id long, n_shingles long, set long, spare int, sign long, least long"
+                 ("spare", pa.int32()), ("cells", pa.binary()), ("sign", pa.int64()),
+                 ("least", pa.int64())])
+MET_DDL = ("doc_id long, n_shingles long, set long, spare int, cells binary, sign long, "
+           "least long")
 
 
 def runs(signs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sort by signature; each signature once with its least owner, and all others' pairs."""
+    """Each signature once with its least owner; then all owners of those that have several."""
     order = np.argsort(signs, kind="stable")
     signs, owners = signs[order], owners[order]
     first = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1]]))
     least = np.minimum.reduceat(owners, first)
-    each = np.repeat(least, np.diff(np.concatenate([first, [len(signs)]])))
-    other = owners != each
-    return signs[first], least, signs[other], owners[other], each[other]
+    length = np.diff(np.concatenate([first, [len(signs)]]))
+    several = np.repeat(length > 1, length)
+    return (signs[first], least, signs[several], owners[several],
+            np.repeat(least, length)[several])
 
 
 def sign_texts(bits: int, size: int):
@@ -139,7 +166,7 @@ def sign_texts(bits: int, size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_groups(batches, 1):
-            names, sizes, spares = [], [], []
+            names, sizes, spares, cells = [], [], [], []
             known: dict[int, tuple[np.ndarray, int]] = {}
             for elements in element_sets(texts, size):
                 name = set_name(elements) if len(elements) else None
@@ -148,9 +175,10 @@ def sign_texts(bits: int, size: int):
                 names.append(name)
                 sizes.append(len(elements))
                 spares.append(known[name][1] if name is not None else 0)
+                cells.append(count_cells(elements) if name is not None else None)
             spread = np.arange(len(texts)) % (1 << bits)
             yield columns(len(texts), part=spread, doc_id=rows.column(0), n_shingles=sizes,
-                          set=names, spare=np.minimum(spares, 1 << 30))
+                          set=names, spare=np.minimum(spares, 1 << 30), cells=cells)
             if not sum(len(signs) for signs, _ in known.values()):
                 continue
             owners = np.repeat(np.array(list(known), np.int64), [len(x) for x, _ in known.values()])
@@ -183,14 +211,15 @@ def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(signs)
         return pa.RecordBatch.from_arrays(
             [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(owners),
-             pa.nulls(n, pa.int32()), pa.array(signs), pa.array(least)], schema=MET)
+             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(signs), pa.array(least)],
+            schema=MET)
 
     for batch in batches:
         documents = batch.filter(batch.column("signs").is_null())
         if documents.num_rows:
             n = documents.num_rows
             yield pa.RecordBatch.from_arrays(
-                [*(documents.column(f.name) for f in list(MET)[:4]), pa.nulls(n, pa.int64()),
+                [*(documents.column(f.name) for f in list(MET)[:5]), pa.nulls(n, pa.int64()),
                  pa.nulls(n, pa.int64())], schema=MET)
         for part, kind, signs, owners in zip(*(batch.column(name).to_pylist() for name in (
                 "part", "n_shingles", "signs", "owners"))):
@@ -208,6 +237,35 @@ def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pairs(signs.astype(np.int64) + (part << 32), owners, least)
 
 
+def rule_out(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Drop the pairs ``a, b`` that sizes and cell counts show to be too different."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [may_link(*row, percent) for row in zip(
+                *(batch.column(i).to_pylist() for i in (2, 3, 4)))]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    a = nodes.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("x"))
+    b = nodes.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("y"))
+    return (pairs.join(a, "a").join(b, "b")
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .select("a", "b", "x", "y", (F.col("n_a") + F.col("n_b")).alias("sizes"))
+            .mapInArrow(run, "a long, b long"))
+
+
+def sets_of(size: int):
+    """A task that turns ``set, text`` into ``set, elements``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_groups(batches, 1):
+            packed = [elements.tobytes() for elements in element_sets(texts, size)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(packed, pa.binary())],
+                                             ["set", "elements"])
+
+    return run
+
+
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, by exact intersection."""
 
@@ -242,43 +300,31 @@ def link_documents(documents: DataFrame, scratch: Scratch, percent: int = 75,
     bits = min(20, max(3, (chars // PART_CHARS).bit_length()))
     met = scratch.save(texts.mapInArrow(sign_texts(bits, size), PACKED_DDL)
                        .repartition(1 << bits, "part").mapInArrow(meet, MET_DDL), "met")
-    rows = met.where("sign is null").select("doc_id", "n_shingles", "set", "spare")
-    nodes = scratch.save(rows.where("set is not null").groupBy("set").agg(
+    rows = met.where("sign is null").select("doc_id", "n_shingles", "set")
+    nodes = scratch.save(met.where("set is not null and sign is null").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-        F.first("spare").alias("spare")), "nodes")
+        F.first("spare").alias("spare"), F.first("cells").alias("cells")), "nodes")
     shared = met.where("sign is not null").select("sign", "set", "least")
 
-    def near_sizes(pairs: DataFrame) -> DataFrame:
-        a = nodes.select(F.col("set").alias("a"), F.col("n").alias("n_a"))
-        b = nodes.select(F.col("set").alias("b"), F.col("n").alias("n_b"))
-        return (pairs.join(a, "a").join(b, "b")
-                .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                .select("a", "b"))
-
-    def sets_of(pairs: DataFrame, name: str) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, group in text_groups(batches, 1):
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([x.tobytes() for x in element_sets(group, size)])],
-                    ["set", "elements"])
-
-        wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-        ids = nodes.join(wanted, "set", "left_semi").select("doc_id", "set")
-        chosen = texts.join(ids, "doc_id").select("set", "text")
-        return scratch.save(chosen.mapInArrow(run, "set long, elements binary"), name)
-
-    first = scratch.save(near_sizes(shared.select(F.col("set").alias("a"), F.col("least").alias("b"))
-                                    .distinct()), "pairs")
-    links = scratch.save(compare(first, sets_of(first, "sets"), percent), "links")
-    scratch.drop("sets")
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        possible = scratch.save(rule_out(pairs, nodes, percent), f"{name}-pairs")
+        wanted = possible.select(F.col("a").alias("set")).union(possible.select("b")).distinct()
+        ids = scratch.save(nodes.select("doc_id", "set").join(wanted, "set", "left_semi"),
+                           f"{name}-ids")
+        if ids.count() <= BROADCAST_ROWS:
+            ids = F.broadcast(ids)
+        sets = scratch.save(texts.join(ids, "doc_id").select("set", "text")
+                            .mapInArrow(sets_of(size), "set long, elements binary"), f"{name}-sets")
+        links = scratch.save(compare(possible, sets, percent), name)
+        scratch.drop(f"{name}-sets")
+        return links
+
+    links = compared(shared.where("set <> least").select(
+        F.col("set").alias("a"), F.col("least").alias("b")).distinct(), "links")
     roots = connected_components(links, scratch, "round")
-
-    more = scratch.save(near_sizes(left_over(shared, nodes, roots, scratch)), "more-pairs")
+    more = compared(left_over(shared, nodes, roots, scratch), "more")
     if not more.isEmpty():
-        again = scratch.save(compare(more, sets_of(more, "more-sets"), percent), "more-links")
-        scratch.drop("more-sets")
-        if not again.isEmpty():
-            roots = connected_components(links.unionByName(again), scratch, "last")
+        roots = connected_components(links.unionByName(more), scratch, "last")
 
     named = nodes.join(roots, F.col("set") == F.col("node"), "left").select(
         "set", "doc_id", F.coalesce("root", "set").alias("root"))
@@ -291,25 +337,20 @@ def link_documents(documents: DataFrame, scratch: Scratch, percent: int = 75,
 def left_over(shared: DataFrame, nodes: DataFrame, roots: DataFrame,
               scratch: Scratch) -> DataFrame:
     """Pairs that share a signature, may be linked, and are not in one component yet."""
-    a = roots.select(F.col("node").alias("set"), F.col("root").alias("root"))
-    b = roots.select(F.col("node").alias("least"), F.col("root").alias("least_root"))
-    apart = (shared.select("set", "least").distinct().join(a, "set", "left").join(b, "least", "left")
-             .where(F.coalesce("root", "set") != F.coalesce("least_root", "least"))
-             .select("set", "least"))
-    mixed = shared.join(apart, ["set", "least"], "left_semi").select("sign").distinct()
-    within = shared.join(mixed, "sign", "left_semi")
-    members = within.select("sign", "set").union(within.select("sign", "least")).distinct()
-    members = members.join(a, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    members = scratch.save(members, "members")
-    wide = members.groupBy("sign").count().where(F.col("count") > FEW).select("sign")
-    # A linked pair shares more signatures than ``spare``; if all are widespread, both sets have
-    # that many widespread ones.
-    wide_members = members.join(wide, "sign", "left_semi")
-    bare = (wide_members.groupBy("set").count().join(nodes.select("set", "spare"), "set")
+    roots = roots.withColumnRenamed("node", "set")
+    members = shared.select("sign", "set").join(roots, "set", "left").select(
+        "sign", "set", F.coalesce("root", "set").alias("root"))
+    mixed = (members.groupBy("sign").agg(F.count("*").alias("owners"), F.min("root").alias("low"),
+                                         F.max("root").alias("high"))
+             .where("low < high").select("sign", (F.col("owners") > FEW).alias("wide")))
+    members = scratch.save(members.join(mixed, "sign"), "members")
+    # A linked pair shares at least ``spare`` signatures; if all of them are widespread, both
+    # sets have that many widespread ones.
+    bare = (members.where("wide").groupBy("set").count().join(nodes.select("set", "spare"), "set")
             .where(F.col("count") >= F.col("spare")).select("set"))
-    kept = members.join(wide, "sign", "left_anti").unionByName(
-        wide_members.join(bare, "set", "left_semi"))
-    kept = scratch.save(kept, "kept")
+    kept = members.where("not wide").unionByName(
+        members.where("wide").join(bare, "set", "left_semi"))
+    kept = scratch.save(kept.select("sign", "set", "root"), "kept")
     x = kept.select("sign", F.col("set").alias("a"), F.col("root").alias("root_a"))
     y = kept.select("sign", F.col("set").alias("b"), F.col("root").alias("root_b"))
     return (x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")))

@@ -13,10 +13,10 @@ for its own band and the next, which covers all sizes that can be linked.
    signature. Copies and sets that meet in the same task are reduced beforehand.
 2. Pairs that can be similar, judging by how their elements spread over the domain,
    are compared exactly and joined to components.
-3. Signatures whose sets are not all in one component are looked at again. If
-   few sets share one, all its pairs are compared. Sets linked with each other
-   share several signatures, so the many sets of a widespread passage need this
-   only if they have hardly any signatures besides the widespread ones.
+3. Signatures whose sets are not all in one component are looked at again, and their
+   pairs are compared. Sets linked with each other share several signatures, so each
+   set may leave out its most widespread ones. That takes care of passages that very
+   many documents have in common.
 
 Defined results: A-Z count as a-z; words are separated by ASCII white space; a
 text of fewer words than a shingle is one shingle; null and empty texts have an
@@ -34,7 +34,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected_components
@@ -42,8 +42,6 @@ from pulseboard.llm.hashing import mix, shingle_hashes, text_groups, word_hashes
 from pulseboard.llm.scratch import Scratch
 
 SHINGLE = 5
-FEW = 16
-"""Up to so many sets of one signature are all compared, whatever else they share."""
 SMALL_DIFFERENCE = 5
 BROADCAST_ROWS = 1_000_000
 """Ids of texts to compare are broadcast up to this many (16 MB), and shuffled beyond."""
@@ -342,14 +340,12 @@ def left_over(shared: DataFrame, nodes: DataFrame, roots: DataFrame,
         "sign", "set", F.coalesce("root", "set").alias("root"))
     mixed = (members.groupBy("sign").agg(F.count("*").alias("owners"), F.min("root").alias("low"),
                                          F.max("root").alias("high"))
-             .where("low < high").select("sign", (F.col("owners") > FEW).alias("wide")))
-    members = scratch.save(members.join(mixed, "sign"), "members")
-    # A linked pair shares at least ``spare`` signatures; if all of them are widespread, both
-    # sets have that many widespread ones.
-    bare = (members.where("wide").groupBy("set").count().join(nodes.select("set", "spare"), "set")
-            .where(F.col("count") >= F.col("spare")).select("set"))
-    kept = members.where("not wide").unionByName(
-        members.where("wide").join(bare, "set", "left_semi"))
+             .where("low < high").select("sign", "owners"))
+    # A linked pair shares at least ``spare`` signatures. So each set can do without the
+    # ``spare - 1`` most widespread ones: the pair still has its least widespread one in common.
+    most = Window.partitionBy("set").orderBy(F.desc("owners"), "sign")
+    kept = (members.join(mixed, "sign").join(nodes.select("set", "spare"), "set")
+            .withColumn("place", F.row_number().over(most)).where("place >= spare"))
     kept = scratch.save(kept.select("sign", "set", "root"), "kept")
     x = kept.select("sign", F.col("set").alias("a"), F.col("root").alias("root_a"))
     y = kept.select("sign", F.col("set").alias("b"), F.col("root").alias("root_b"))

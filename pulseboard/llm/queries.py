@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import bpe, decontaminate, language, ngram_join, quality, token_files, warc
+from pulseboard.llm import (bpe, decontaminate, language, ngram_join, quality, surrogates,
+                            token_files, warc)
 from pulseboard.llm.scratch import Scratch
 from pulseboard.sources.tables import read_table
 
@@ -20,6 +21,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
                         "letters_by_language")
 
 
+def private_documents(spark: SparkSession, folder: str, key: str = "example-key") -> DataFrame:
+    """All documents with personal data replaced; pass a secret ``key`` for real data."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(documents, key, Scratch(spark, "surrogates"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Join all documents whose five-word shingles are at least 75 % alike into components."""
     return ngram_join.link_documents(read_table(spark, folder, "documents"),

@@ -41,9 +41,9 @@ def student_t_two_sided(t: str | Column, df: str | Column) -> Column:
 
 
 def normal_two_sided(z: str | Column) -> Column:
-    """``P(|Z| >= |z|)`` for a standard normal, capped at 1."""
+    """``P(|Z| >= z)`` for a standard normal: 1 where ``z`` is not above 0."""
     z = col(z)
     ok = z.isNotNull() & ~F.isnan(z)
-    p = F.reflect(F.lit(_ERF), F.lit("erfc"), (F.abs(z) / F.lit(math.sqrt(2.0))).cast("double")) \
+    p = F.reflect(F.lit(_ERF), F.lit("erfc"), (z / F.lit(math.sqrt(2.0))).cast("double")) \
         .cast("double")
     return F.when(ok, F.least(F.lit(1.0), p))

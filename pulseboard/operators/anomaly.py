@@ -71,11 +71,15 @@ def anomaly_iqr(long: DataFrame, alpha: float = 0.1, radius_seconds: int = 3600)
 
 
 def alert_text(metric, current_value, diff):
-    """``Metric m:`` / ``current value = v`` / ``deviation from yesterday d%`` on three lines."""
+    """``Metric m:`` / ``current value = v`` / ``deviation from yesterday d%`` on three lines.
+
+    The last line is left out where there is no value of a day ago.
+    """
     return F.concat(F.lit("Metric "), metric, F.lit(":\n"),
                     F.lit("current value = "), F.format_string("%.2f", current_value),
-                    F.lit("\ndeviation from yesterday "),
-                    F.format_string("%.2f", diff * F.lit(100.0)), F.lit("%"))
+                    F.when(diff.isNull(), F.lit("")).otherwise(F.concat(
+                        F.lit("\ndeviation from yesterday "),
+                        F.format_string("%.2f", diff * F.lit(100.0)), F.lit("%"))))
 
 
 def alert_messages(threshold_latest: DataFrame) -> DataFrame:

@@ -254,8 +254,14 @@ def experiment_samples(units_all: DataFrame, experiments: DataFrame, value_col:
 
 
 def ab_tests_by_experiment(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Welch and Mann-Whitney tests of user CTR, control versus treatment, for every experiment."""
+    """Welch and Mann-Whitney tests of user CTR, control versus treatment, for every experiment.
+
+    An experiment without users has counts of 0 and no statistics.
+    """
     samples = experiment_samples(experiment_units_all(feed, experiments), experiments)
-    return (sig.both_tests(samples, ["experiment_id"])
-            .select("experiment_id", "method", F.col("n_a").alias("n_control"),
-                    F.col("n_b").alias("n_treatment"), "statistic", "p_value"))
+    tests = sig.both_tests(samples, ["experiment_id"])
+    every = experiments.select("experiment_id", F.explode(F.array(
+        F.lit("welch"), F.lit("mann_whitney"))).alias("method"))
+    return (every.join(tests, ["experiment_id", "method"], "left")
+            .select("experiment_id", "method", F.coalesce("n_a", F.lit(0)).alias("n_control"),
+                    F.coalesce("n_b", F.lit(0)).alias("n_treatment"), "statistic", "p_value"))

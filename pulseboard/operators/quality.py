@@ -56,7 +56,7 @@ def approx_daily_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
     ms = _daily_sketch(messages, "ms")
 
     def estimate(c):
-        return F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).cast("bigint")
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union(c, c)), F.lit(0)).cast("bigint")
 
     return (fs.join(ms, "date", "full")
             .select("date", estimate("fs").alias("feed_dau_approx"),
@@ -76,4 +76,4 @@ def approx_rolling_mau(feed: DataFrame, window: int = 30) -> DataFrame:
                           .alias("date"))
     merged = copies.groupBy("date").agg(F.hll_union_agg("s", True).alias("u"))
     return (merged.join(daily.select("date"), "date", "left_semi")
-            .select("date", F.hll_sketch_estimate("u").cast("bigint").alias("mau_approx")))
+            .select("date", F.hll_sketch_estimate(F.hll_union("u", "u")).cast("bigint").alias("mau_approx")))

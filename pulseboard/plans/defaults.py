@@ -24,6 +24,5 @@ THRESHOLD = 0.3
 SEED = 20250616
 REPLICATES_BOOTSTRAP = 2000
 REPLICATES_AA = 10000
-# A/A subsample size; the example arms hold a few dozen users (the method's
-# usual 500 needs arms at least that large, and the job refuses smaller arms).
-AA_SIZE = 20
+# A/A subsample size; the job refuses arms that hold fewer users.
+AA_SIZE = 500

@@ -198,7 +198,8 @@ def linearized_test_job(spark: SparkSession, root: str, experiment_ids=(3, 4)) -
         results.append(tests.select("experiment_id", F.lit(metric).alias("metric"), "t", "df",
                                     "p_value"))
     out = results[0].unionByName(results[1])
-    return (out.join(F.broadcast(roles), "experiment_id")
+    every = roles.withColumn("metric", F.explode(F.array(F.lit("ctr"), F.lit("linearized_likes"))))
+    return (every.join(out, ["experiment_id", "metric"], "left")
             .select("experiment_id", "control_group", "treatment_group", "metric", "t", "df",
                     "p_value"))
 

@@ -63,7 +63,7 @@ def store_run(df: DataFrame, path: str) -> DataFrame:
     """
     target = f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None):
@@ -109,30 +109,35 @@ DAYS_SCHEMA = T.StructType([T.StructField("event_date", T.DateType()),
 
 
 def finished_days(spark: SparkSession, path: str) -> set[dt.date]:
-    """Days a resumable job has already completed (one small row per day)."""
+    """Days that an interrupted run has completed (one small row per day).
+
+    A row without a date ends a run; what was marked before it no longer counts.
+    """
     df = read_if_exists(spark, path)
     if df is None:
         return set()
-    return {r["event_date"] for r in df.select("event_date").distinct().collect()}
+    ended = df.filter("event_date is null").agg(F.max("finished_at").alias("ended"))
+    open_days = (df.filter("event_date is not null").crossJoin(F.broadcast(ended))
+                 .filter("ended is null or finished_at > ended"))
+    return {r["event_date"] for r in open_days.select("event_date").distinct().collect()}
 
 
-def mark_days(spark: SparkSession, path: str, days: list[dt.date]) -> None:
+def mark_days(spark: SparkSession, path: str, days: list[dt.date | None]) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(d, now) for d in days], DAYS_SCHEMA).write.mode("append").parquet(path)
 
 
-WATERMARK_SCHEMA = T.StructType([T.StructField("since", T.TimestampType()),
-                                 T.StructField("recorded_at", T.TimestampType())])
-
-
 def read_since(spark: SparkSession, path: str) -> dt.datetime | None:
     """The latest ``since`` recorded by an incremental job, or None on its first run."""
     df = read_if_exists(spark, path)
     if df is None:
         return None
-    return df.agg(F.max("since")).first()[0]
+    micros = df.agg(F.unix_micros(F.max("since"))).first()[0]
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
 
 
-def record_since(spark: SparkSession, path: str, since: dt.datetime) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(since, now)], WATERMARK_SCHEMA).write.mode("append").parquet(path)
+def record_since(spark: SparkSession, path: str, since_micros: int) -> None:
+    """Record microseconds since 1970 (UTC), which no driver's time zone can shift."""
+    (spark.range(1).select(F.timestamp_micros(F.lit(since_micros)).alias("since"),
+                           F.current_timestamp().alias("recorded_at"))
+     .write.mode("append").parquet(path))

@@ -11,12 +11,14 @@ for its own band and the next, which covers all sizes that can be linked.
 1. One pass over the texts makes the signatures. They travel packed, and equal
    ones meet in one place, where each set is paired with the least set of its
    signature. Copies and sets that meet in the same task are reduced beforehand.
-2. Pairs that can be similar, judging by how their elements spread over the domain,
-   are compared exactly and joined to components.
-3. Signatures whose sets are not all in one component are looked at again, and their
-   pairs are compared. Sets linked with each other share several signatures, so each
-   set may leave out its most widespread ones. That takes care of passages that very
-   many documents have in common.
+2. Pairs that can be similar, judging by how their elements spread over the domain and
+   by the parities of their counts there, are compared exactly and joined to components.
+3. Signatures whose sets are not all in one component are looked at again. First each
+   of their sets is compared with the one that shares most with all others, which joins
+   most of a large group of near copies.
+4. The pairs still in different components are compared. Sets linked with each other
+   share several signatures, so each set may leave out its most widespread ones. That
+   takes care of passages that very many documents have in common.
 
 Defined results: A-Z count as a-z; words are separated by ASCII white space; a
 text of fewer words than a shingle is one shingle; null and empty texts have an
@@ -29,12 +31,12 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected_components
@@ -116,6 +118,29 @@ def count_cells(elements: np.ndarray) -> bytes | None:
     return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
 
 
+def parities(elements: np.ndarray) -> np.ndarray:
+    """Whether each of 256 buckets holds an odd number of elements, as four integers."""
+    odd = np.bincount((elements & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def close_enough(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar enough, judging by sizes and parities.
+
+    Each bucket whose parities differ holds an element of only one of the sets, so
+    no linked pair is ever ruled out.
+    """
+    differ = sum(F.bit_count(F.col(f"odd_a{i}").bitwiseXOR(F.col(f"odd_b{i}"))) for i in range(4))
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & (differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+
+
+def side(nodes: DataFrame, name: str, *others: Column) -> DataFrame:
+    """Sets with the columns that ``close_enough`` compares, for one side of a pair."""
+    return nodes.select(F.col("set").alias(name), F.col("n").alias(f"n_{name}"),
+                        *(F.col("odd")[i].alias(f"odd_{name}{i}") for i in range(4)), *others)
+
+
 def may_link(x: bytes | None, y: bytes | None, sizes: int, percent: int) -> bool:
     """Whether two sets of ``sizes`` elements together can be similar enough, judging by cells.
 
@@ -132,14 +157,14 @@ def may_link(x: bytes | None, y: bytes | None, sizes: int, percent: int) -> bool
 
 PACKED = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()),
                     ("set", pa.int64()), ("spare", pa.int32()), ("cells", pa.binary()),
-                    ("signs", pa.binary()), ("owners", pa.binary())])
+                    ("odd", pa.list_(pa.int64())), ("signs", pa.binary()), ("owners", pa.binary())])
 PACKED_DDL = ("part int, doc_id long, n_shingles long, set long, spare int, cells binary, "
-              "signs binary, owners binary")
+              "odd array<long>, signs binary, owners binary")
 MET = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set", pa.int64()),
-                 ("spare", pa.int32()), ("cells", pa.binary()), ("sign", pa.int64()),
-                 ("least", pa.int64())])
-MET_DDL = ("doc_id long, n_shingles long, set long, spare int, cells binary, sign long, "
-           "least long")
+                 ("spare", pa.int32()), ("cells", pa.binary()),
+                 ("odd", pa.list_(pa.int64())), ("sign", pa.int64()), ("least", pa.int64())])
+MET_DDL = ("doc_id long, n_shingles long, set long, spare int, cells binary, "
+           "odd array<long>, sign long, least long")
 
 
 def runs(signs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -164,7 +189,7 @@ def sign_texts(bits: int, size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_groups(batches, 1):
-            names, sizes, spares, cells = [], [], [], []
+            names, sizes, spares, cells, odd = [], [], [], [], []
             known: dict[int, tuple[np.ndarray, int]] = {}
             for elements in element_sets(texts, size):
                 name = set_name(elements) if len(elements) else None
@@ -174,9 +199,10 @@ def sign_texts(bits: int, size: int):
                 sizes.append(len(elements))
                 spares.append(known[name][1] if name is not None else 0)
                 cells.append(count_cells(elements) if name is not None else None)
+                odd.append(parities(elements) if name is not None else None)
             spread = np.arange(len(texts)) % (1 << bits)
             yield columns(len(texts), part=spread, doc_id=rows.column(0), n_shingles=sizes,
-                          set=names, spare=np.minimum(spares, 1 << 30), cells=cells)
+                          set=names, spare=np.minimum(spares, 1 << 30), cells=cells, odd=odd)
             if not sum(len(signs) for signs, _ in known.values()):
                 continue
             owners = np.repeat(np.array(list(known), np.int64), [len(x) for x, _ in known.values()])
@@ -209,15 +235,15 @@ def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(signs)
         return pa.RecordBatch.from_arrays(
             [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(owners),
-             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(signs), pa.array(least)],
-            schema=MET)
+             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, MET.field("odd").type),
+             pa.array(signs), pa.array(least)], schema=MET)
 
     for batch in batches:
         documents = batch.filter(batch.column("signs").is_null())
         if documents.num_rows:
             n = documents.num_rows
             yield pa.RecordBatch.from_arrays(
-                [*(documents.column(f.name) for f in list(MET)[:5]), pa.nulls(n, pa.int64()),
+                [*(documents.column(f.name) for f in list(MET)[:6]), pa.nulls(n, pa.int64()),
                  pa.nulls(n, pa.int64())], schema=MET)
         for part, kind, signs, owners in zip(*(batch.column(name).to_pylist() for name in (
                 "part", "n_shingles", "signs", "owners"))):
@@ -244,10 +270,9 @@ def rule_out(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 *(batch.column(i).to_pylist() for i in (2, 3, 4)))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    a = nodes.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("x"))
-    b = nodes.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("y"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    a = side(nodes, "a", F.col("cells").alias("x"))
+    b = side(nodes, "b", F.col("cells").alias("y"))
+    return (pairs.join(a, "a").join(b, "b").where(close_enough(percent))
             .select("a", "b", "x", "y", (F.col("n_a") + F.col("n_b")).alias("sizes"))
             .mapInArrow(run, "a long, b long"))
 
@@ -301,7 +326,8 @@ def link_documents(documents: DataFrame, scratch: Scratch, percent: int = 75,
     rows = met.where("sign is null").select("doc_id", "n_shingles", "set")
     nodes = scratch.save(met.where("set is not null and sign is null").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-        F.first("spare").alias("spare"), F.first("cells").alias("cells")), "nodes")
+        F.first("spare").alias("spare"), F.first("cells").alias("cells"),
+        F.first("odd").alias("odd")), "nodes")
     shared = met.where("sign is not null").select("sign", "set", "least")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
@@ -320,9 +346,15 @@ def link_documents(documents: DataFrame, scratch: Scratch, percent: int = 75,
     links = compared(shared.where("set <> least").select(
         F.col("set").alias("a"), F.col("least").alias("b")).distinct(), "links")
     roots = connected_components(links, scratch, "round")
-    more = compared(left_over(shared, nodes, roots, scratch), "more")
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more), scratch, "last")
+    members = scratch.save(mixed_members(shared.select("sign", "set"), roots), "members")
+    rows = scratch.save(rows, "rows")
+    scratch.drop("met")
+    for name, pairs in (("central", central_pairs), ("more", partial(left_over, nodes, percent, scratch))):
+        found = compared(pairs(members), name)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = connected_components(links, scratch, f"{name}-round")
+            members = mixed_members(members.select("sign", "set"), roots)
 
     named = nodes.join(roots, F.col("set") == F.col("node"), "left").select(
         "set", "doc_id", F.coalesce("root", "set").alias("root"))
@@ -332,22 +364,35 @@ def link_documents(documents: DataFrame, scratch: Scratch, percent: int = 75,
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def left_over(shared: DataFrame, nodes: DataFrame, roots: DataFrame,
-              scratch: Scratch) -> DataFrame:
-    """Pairs that share a signature, may be linked, and are not in one component yet."""
-    roots = roots.withColumnRenamed("node", "set")
-    members = shared.select("sign", "set").join(roots, "set", "left").select(
+def mixed_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``sign, set, root, owners`` of the signatures whose sets are in several components."""
+    members = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
         "sign", "set", F.coalesce("root", "set").alias("root"))
     mixed = (members.groupBy("sign").agg(F.count("*").alias("owners"), F.min("root").alias("low"),
                                          F.max("root").alias("high"))
              .where("low < high").select("sign", "owners"))
+    return members.join(mixed, "sign")
+
+
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Each set with the set of its signature that shares most with all others."""
+    weights = members.groupBy("set").agg(F.sum("owners").alias("weight"))
+    centres = members.join(weights, "set").groupBy("sign").agg(
+        F.max(F.struct("weight", "set", "root")).alias("centre"))
+    return (members.join(centres, "sign").where("root <> centre.root")
+            .select(F.col("set").alias("a"), F.col("centre.set").alias("b")).distinct())
+
+
+def left_over(nodes: DataFrame, percent: int, scratch: Scratch, members: DataFrame) -> DataFrame:
+    """Pairs that share a signature, may be linked, and are not in one component yet."""
     # A linked pair shares at least ``spare`` signatures. So each set can do without the
     # ``spare - 1`` most widespread ones: the pair still has its least widespread one in common.
     most = Window.partitionBy("set").orderBy(F.desc("owners"), "sign")
-    kept = (members.join(mixed, "sign").join(nodes.select("set", "spare"), "set")
+    kept = (members.join(nodes.select("set", "spare", "n", "odd"), "set")
             .withColumn("place", F.row_number().over(most)).where("place >= spare"))
-    kept = scratch.save(kept.select("sign", "set", "root"), "kept")
-    x = kept.select("sign", F.col("set").alias("a"), F.col("root").alias("root_a"))
-    y = kept.select("sign", F.col("set").alias("b"), F.col("root").alias("root_b"))
-    return (x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")))
+    kept = scratch.save(kept.select("sign", "set", "root", "n", "odd"), "kept")
+    x = side(kept, "a", F.col("sign"), F.col("root").alias("root_a"))
+    y = side(kept, "b", F.col("sign"), F.col("root").alias("root_b"))
+    return (x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
+                                    & close_enough(percent))
             .select("a", "b").distinct())

@@ -70,16 +70,20 @@ def anomaly_iqr(long: DataFrame, alpha: float = 0.1, radius_seconds: int = 3600)
                                F.lit(False)).alias("is_alert")))
 
 
-def alert_text(metric, current_value, diff):
-    """``Metric m:`` / ``current value = v`` / ``deviation from yesterday d%`` on three lines.
+def alert_text(metric, current_value, diff, error=None):
+    """``Metric m:`` / ``current value = v`` / ``deviation from yesterday d%`` / ``forecast error e%``.
 
-    The last line is left out where there is no value of a day ago.
+    The third line is left out where there is no value of a day ago, and the last
+    one where there is no forecast or its relative ``error`` (in percent) is NULL.
     """
+    def line(label, percent):
+        return F.when(percent.isNull(), F.lit("")).otherwise(
+            F.concat(F.lit(f"\n{label} "), F.format_string("%.2f", percent), F.lit("%")))
+
     return F.concat(F.lit("Metric "), metric, F.lit(":\n"),
                     F.lit("current value = "), F.format_string("%.2f", current_value),
-                    F.when(diff.isNull(), F.lit("")).otherwise(F.concat(
-                        F.lit("\ndeviation from yesterday "),
-                        F.format_string("%.2f", diff * F.lit(100.0)), F.lit("%"))))
+                    line("deviation from yesterday", diff * F.lit(100.0)),
+                    F.lit("") if error is None else line("forecast error", error))
 
 
 def alert_messages(threshold_latest: DataFrame) -> DataFrame:

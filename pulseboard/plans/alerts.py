@@ -187,7 +187,8 @@ def alert_job(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
     """
     verdicts = DETECTORS[detector](_long(spark, root, now)).withColumn(
         "text", F.when(F.col("is_alert"),
-                       anomaly.alert_text(F.col("metric"), F.col("current_value"), F.col("diff"))))
+                       anomaly.alert_text(F.col("metric"), F.col("current_value"), F.col("diff"),
+                                          F.col("p"))))
     run = sinks.job_store(spark, "alert_job", root,
                           f"verdicts/{detector}/now={as_timestamp(now):%Y%m%dT%H%M%S}")
     verdicts = sinks.store_run(verdicts, run)

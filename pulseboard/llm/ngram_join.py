@@ -31,8 +31,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from itertools import combinations
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,8 @@ SMALL_DIFFERENCE = 5
 BROADCAST_ROWS = 1_000_000
 """Ids of texts to compare are broadcast up to this many (16 MB), and shuffled beyond."""
 PART_CHARS = 12_000_000
+NEXT = 8
+"""Signatures looked ahead at, so that a pair is not found again at each one it shares."""
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 TOPS = [1]
 while TOPS[-1] < 1 << 40:
@@ -387,12 +390,23 @@ def left_over(nodes: DataFrame, percent: int, scratch: Scratch, members: DataFra
     """Pairs that share a signature, may be linked, and are not in one component yet."""
     # A linked pair shares at least ``spare`` signatures. So each set can do without the
     # ``spare - 1`` most widespread ones: the pair still has its least widespread one in common.
-    most = Window.partitionBy("set").orderBy(F.desc("owners"), "sign")
+    # A pair counts only where none of the next signatures of both sets is common, too. That
+    # holds for the last common one, and for few others of sets that have much in common.
+    order = Window.partitionBy("set").orderBy(F.desc("owners"), "sign")
     kept = (members.join(nodes.select("set", "spare", "n", "odd"), "set")
-            .withColumn("place", F.row_number().over(most)).where("place >= spare"))
-    kept = scratch.save(kept.select("sign", "set", "root", "n", "odd"), "kept")
-    x = side(kept, "a", F.col("sign"), F.col("root").alias("root_a"))
-    y = side(kept, "b", F.col("sign"), F.col("root").alias("root_b"))
+            .withColumn("place", F.row_number().over(order))
+            .withColumn("next", F.collect_list("sign").over(order.rowsBetween(1, NEXT)))
+            .where("place >= spare"))
+    kept = scratch.save(kept.select("sign", "set", "root", "n", "odd", "next"), "kept")
+
+    def ahead(name: str, none: int) -> list[Column]:
+        return [F.coalesce(F.get("next", F.lit(i)), F.lit(none)).alias(f"next_{name}{i}")
+                for i in range(NEXT)]
+
+    x = side(kept, "a", F.col("sign"), F.col("root").alias("root_a"), *ahead("a", -1))
+    y = side(kept, "b", F.col("sign"), F.col("root").alias("root_b"), *ahead("b", -2))
+    later = reduce(or_, (F.col(f"next_a{i}").isin(*(F.col(f"next_b{j}") for j in range(NEXT)))
+                         for i in range(NEXT)))
     return (x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
-                                    & close_enough(percent))
+                                    & close_enough(percent) & ~later)
             .select("a", "b").distinct())

@@ -49,7 +49,7 @@ SMALL_DIFFERENCE = 5
 BROADCAST_ROWS = 1_000_000
 """Ids of texts to compare are broadcast up to this many (16 MB), and shuffled beyond."""
 PART_CHARS = 12_000_000
-NEXT = 8
+NEXT = 4
 """Signatures looked ahead at, so that a pair is not found again at each one it shares."""
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 TOPS = [1]
@@ -368,18 +368,24 @@ def link_documents(documents: DataFrame, scratch: Scratch, percent: int = 75,
 
 
 def mixed_members(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``sign, set, root, owners`` of the signatures whose sets are in several components."""
+    """``sign, set, root, spread`` of the signatures whose sets are in several components.
+
+    ``spread`` orders signatures by the number of their sets (its upper half), and
+    keeps those of the same sets together.
+    """
     members = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
         "sign", "set", F.coalesce("root", "set").alias("root"))
-    mixed = (members.groupBy("sign").agg(F.count("*").alias("owners"), F.min("root").alias("low"),
-                                         F.max("root").alias("high"))
-             .where("low < high").select("sign", "owners"))
+    same = F.bit_xor("set").bitwiseAND(F.lit((1 << 32) - 1))
+    mixed = (members.groupBy("sign").agg(
+        F.shiftleft(F.count("*"), 32).bitwiseOR(same).alias("spread"),
+        F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("sign", "spread"))
     return members.join(mixed, "sign")
 
 
 def central_pairs(members: DataFrame) -> DataFrame:
     """Each set with the set of its signature that shares most with all others."""
-    weights = members.groupBy("set").agg(F.sum("owners").alias("weight"))
+    weights = members.groupBy("set").agg(F.sum(F.shiftright("spread", 32)).alias("weight"))
     centres = members.join(weights, "set").groupBy("sign").agg(
         F.max(F.struct("weight", "set", "root")).alias("centre"))
     return (members.join(centres, "sign").where("root <> centre.root")
@@ -392,19 +398,17 @@ def left_over(nodes: DataFrame, percent: int, scratch: Scratch, members: DataFra
     # ``spare - 1`` most widespread ones: the pair still has its least widespread one in common.
     # A pair counts only where none of the next signatures of both sets is common, too. That
     # holds for the last common one, and for few others of sets that have much in common.
-    order = Window.partitionBy("set").orderBy(F.desc("owners"), "sign")
+    order = Window.partitionBy("set").orderBy(F.desc("spread"), "sign")
+    nobody = F.col("set").bitwiseOR(F.lit(-1 << 63))  # no signature is negative
+    ahead = [F.coalesce(F.lead("sign", i + 1).over(order), nobody).alias(f"next{i}")
+             for i in range(NEXT)]
     kept = (members.join(nodes.select("set", "spare", "n", "odd"), "set")
-            .withColumn("place", F.row_number().over(order))
-            .withColumn("next", F.collect_list("sign").over(order.rowsBetween(1, NEXT)))
-            .where("place >= spare"))
-    kept = scratch.save(kept.select("sign", "set", "root", "n", "odd", "next"), "kept")
-
-    def ahead(name: str, none: int) -> list[Column]:
-        return [F.coalesce(F.get("next", F.lit(i)), F.lit(none)).alias(f"next_{name}{i}")
-                for i in range(NEXT)]
-
-    x = side(kept, "a", F.col("sign"), F.col("root").alias("root_a"), *ahead("a", -1))
-    y = side(kept, "b", F.col("sign"), F.col("root").alias("root_b"), *ahead("b", -2))
+            .select("*", F.row_number().over(order).alias("place"), *ahead)
+            .where("place >= spare").drop("spread", "spare", "place"))
+    kept = scratch.save(kept, "kept")
+    x, y = (side(kept, name, F.col("sign"), F.col("root").alias(f"root_{name}"),
+                 *(F.col(f"next{i}").alias(f"next_{name}{i}") for i in range(NEXT)))
+            for name in "ab")
     later = reduce(or_, (F.col(f"next_a{i}").isin(*(F.col(f"next_b{j}") for j in range(NEXT)))
                          for i in range(NEXT)))
     return (x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))

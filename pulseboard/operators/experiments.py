@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import in_days, is_like, is_view, md5_bucket, ratio, utc_day
@@ -123,9 +123,11 @@ def linearized_likes(units: DataFrame, control, by: list[str] | None = None,
 
 
 def exact_quantile(values: DataFrame, keys: list[str], q: float, value_col: str = "value",
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, position: Column | None = None) -> DataFrame:
     """Per group, the value at 0-based position ``min(floor(q * m), m - 1)`` of its sorted values.
 
+    Another ``position`` near ``q * m`` can be given in terms of the group's size ``m``.
+
     No group is ever sorted whole. ``percentile_approx`` brackets the target
     rank (its rank error is at most ``m / accuracy``), the values below the
     bracket are only counted, and the values inside it are reduced to
@@ -135,13 +137,14 @@ def exact_quantile(values: DataFrame, keys: list[str], q: float, value_col: str
     that group alone. Returns ``*keys, m, quantile``; groups without values are absent.
     """
     v = F.col(value_col)
+    position = F.floor(F.lit(q) * F.col("m")) if position is None else position
     present = values.filter(v.isNotNull())
     margin = 4.0 / accuracy
     lo_q, hi_q = max(0.0, q - margin), min(1.0, q + margin)
     stats = (present.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("m"),
                   F.percentile_approx(value_col, [lo_q, hi_q], accuracy).alias("bracket"))
-             .withColumn("k", F.least(F.floor(F.lit(q) * F.col("m")), F.col("m") - 1).cast("bigint"))
+             .withColumn("k", F.least(position, F.col("m") - 1).cast("bigint"))
              .withColumn("lo", F.col("bracket")[0]).withColumn("hi", F.col("bracket")[1])
              .drop("bracket"))
     banded = present.join(stats, keys)

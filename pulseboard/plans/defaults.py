@@ -10,6 +10,8 @@ import datetime as dt
 
 # Reports run the morning after the last full day.
 AS_OF = dt.date(2025, 7, 16)
+# Retention and audience flow count through the last full day.
+LAST_DAY = dt.date(2025, 7, 15)
 # Alert runs judge the last closed 15-minute bucket before this instant.
 NOW = dt.datetime(2025, 7, 15, 19, 45)
 # The day processed by the daily slice job.

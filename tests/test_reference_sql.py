@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from pulseboard.plans import activity, alerts, audience, experiments, export, reports
+from pulseboard.plans import activity, alerts, audience, experiments, export, reports, usage
 
 CASES = [
     (audience, "daily_feed_kpis"), (audience, "weekly_feed_kpis"), (audience, "feed_engagement"),
@@ -27,6 +27,8 @@ CASES = [
     (reports, "feed_report_daily_job"), (reports, "full_report_job"),
     (reports, "feed_quality_daily"),
     (export, "feed_export_ingest"), (export, "feed_export_merge"),
+    (usage, "retention_job"), (usage, "audience_flow_job"), (usage, "session_report_job"),
+    (usage, "post_report_job"),
 ]
 
 
@@ -55,7 +57,9 @@ ODD_CASES = [(activity, "dimension_slices"), (activity, "user_activity_all"),
              (experiments, "bucket_metrics"), (experiments, "experiment_summary"),
              (alerts, "anomaly_iqr"), (reports, "feed_quality_daily"),
              (reports, "period_comparison"), (export, "feed_export_ingest"),
-             (export, "feed_export_merge")]
+             (export, "feed_export_merge"), (usage, "retention_job"),
+             (usage, "audience_flow_job"), (usage, "session_report_job"),
+             (usage, "post_report_job")]
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])

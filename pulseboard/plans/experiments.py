@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.operators import assignment
 from pulseboard.operators import experiments as ex
 from pulseboard.operators import resampling as rs
 from pulseboard.operators import significance as sig
@@ -135,6 +136,13 @@ def metric_histogram(spark: SparkSession, root: str, experiment_id: int = 2,
     return ex.metric_histogram(user_ctr(spark, root, experiment_id), "ctr", bins)
 
 
+def experiment_health_job(spark: SparkSession, root: str) -> DataFrame:
+    """For every experiment, whether its arms are of equal size and its users in one arm only."""
+    defined = tables.experiments(spark, root)
+    members = sinks.materialize(assignment.arm_members(tables.feed_actions(spark, root), defined))
+    return assignment.experiment_health(members, defined)
+
+
 def experiment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Users, likes, views, pooled and mean user CTR for every experiment and arm."""
     return ex.experiment_summary(tables.feed_actions(spark, root), tables.experiments(spark, root))
@@ -290,3 +298,23 @@ SELECT a.experiment_id, a.exp_group, a.exp_group = a.control_group AS is_control
        mean_user_ctr
 FROM a LEFT JOIN s USING (experiment_id, exp_group)
 """
+
+EXPERIMENT_HEALTH_COUNTS_SQL = f"""
+WITH r AS (SELECT e.*, user_id, exp_group FROM experiments e
+           JOIN ({FEED}) f ON f.d BETWEEN e.start_date AND e.end_date),
+m AS (SELECT experiment_id, start_date, end_date, user_id,
+             coalesce(bool_or(exp_group = control_group), FALSE) AS c,
+             coalesce(bool_or(exp_group = treatment_group), FALSE) AS t,
+             count(*) FILTER (exp_group IS NULL) AS unassigned
+      FROM r GROUP BY ALL HAVING c OR t),
+s AS (SELECT *, EXISTS (SELECT 1 FROM m o WHERE o.user_id = m.user_id
+                        AND o.experiment_id <> m.experiment_id
+                        AND o.start_date <= m.end_date AND o.end_date >= m.start_date) AS shared
+      FROM m)
+SELECT e.experiment_id, count(*) FILTER (c) AS control_users, count(*) FILTER (t) AS treatment_users,
+       count(*) FILTER (c AND t) AS crossover_users, count(*) FILTER (shared) AS shared_users,
+       coalesce(sum(unassigned), 0)::BIGINT AS unassigned_rows,
+       CAST((control_users - treatment_users) ** 2 AS DOUBLE)
+           / nullif(control_users + treatment_users, 0) AS chi2
+FROM experiments e LEFT JOIN s USING (experiment_id) GROUP BY e.experiment_id
+"""

@@ -26,11 +26,22 @@ from pulseboard.llm.scratch import Scratch
 
 MALE = r"Mr|Sir|Herr|Monsieur|Señor|Господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
+ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
+NUMBERS = [
+    r"\d{9,19}",
+    r"\d{4}(?:[ -]\d{4}){3}",
+    r"\d{4}[ -]\d{6}[ -]\d{5}",
+    r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"0\d(?:[ .-]\d\d){4}",
+]
+"""Shapes of card and phone numbers that end where the shape ends, whatever number follows."""
 KINDS = {
     "email": r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
-    "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    "address": ADDRESS,
     "secret": r"(?<![\p{L}\d])(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?![\p{L}\d])",
-    "number": r"(?<![\p{L}\d])\+?\(?\d(?:[ ().-]{0,2}\d){8,18}(?![\p{L}\d])",
+    # Numbers of other shapes go on over separators, but not into an address.
+    "number": rf"(?<![\p{{L}}\d])(?:(?:{'|'.join(NUMBERS)})(?![\p{{L}}\d]|[.-]\d)"
+              rf"|\+?\(?\d(?:[ ().-]{{0,2}}(?!{ADDRESS})\d){{8,18}}(?![\p{{L}}\d]))",
     "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 """Patterns by kind, in the order in which they are tried at each place."""

@@ -169,6 +169,16 @@ def test_surrogates_keep_form_identity_and_all_other_text(spark):
     assert "Smith" not in texts[2] and "Mrs. " in texts[2] and "example.com" not in texts[1]
 
 
+def test_adjacent_numbers_and_addresses_are_entities_of_their_own(spark):
+    phone, card, address = "+1 (017) 555-7713", "4000 1234 5678 9017", "190.137.223.204"
+    whole = [phone, card, address, "4000123456789017", "017-555-7713", "01 23 45 67 89",
+             "+49 30 1234 5678", "12.345.678.901.23"]
+    pairs = [(a, b) for a in whole[:6] for b in whole[:6]] + [(a, address) for a in whole]
+    table = spark.createDataFrame([(k, f"at {a} {b} now") for k, (a, b) in enumerate(pairs)], DOCS)
+    found = table.select("doc_id", surrogates.entities_of(F.col("text")).alias("found")).collect()
+    assert {r.doc_id: tuple(r.found) for r in found} == dict(enumerate(pairs))
+
+
 def test_languages_and_quality_are_learned(spark, root):
     documents = spark.read.parquet(f"{root}/documents.parquet")
     held_out = language.held_out(F.col("doc_id"))

@@ -38,7 +38,7 @@ NUMBERS = [
 KINDS = {
     "email": r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
     "address": ADDRESS,
-    "secret": r"(?<![\p{L}\d])(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?![\p{L}\d])",
+    "secret": r"(?<![\p{L}\d])(?:[0-9a-fA-F]{32,128}|(?i:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?![\p{L}\d])",
     # Numbers of other shapes go on over separators, but not into an address.
     "number": rf"(?<![\p{{L}}\d])(?:(?:{'|'.join(NUMBERS)})(?![\p{{L}}\d]|[.-]\d)"
               rf"|\+?\(?\d(?:[ ().-]{{0,2}}(?!{ADDRESS})\d){{8,18}}(?![\p{{L}}\d]))",

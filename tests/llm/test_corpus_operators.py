@@ -179,6 +179,16 @@ def test_adjacent_numbers_and_addresses_are_entities_of_their_own(spark):
     assert {r.doc_id: tuple(r.found) for r in found} == dict(enumerate(pairs))
 
 
+def test_secrets_are_replaced_in_either_case(spark):
+    secrets = ["9233a8ec" * 5, "ghp_" + "a1B2" * 9]
+    text = f"keys {secrets[0]} {secrets[1]} end"
+    table = spark.createDataFrame([(1, text), (2, text.upper())], DOCS)
+    found = dict(surrogates.replace_entities(table, "key", Scratch(spark, "test-secrets")).collect())
+    assert found[1].upper() == found[2] and len(found[1]) == len(text)
+    assert not any(secret.upper() in found[2] for secret in secrets)
+    assert set(found[2].split()[1]) <= set("0123456789ABCDEF")
+
+
 def test_languages_and_quality_are_learned(spark, root):
     documents = spark.read.parquet(f"{root}/documents.parquet")
     held_out = language.held_out(F.col("doc_id"))

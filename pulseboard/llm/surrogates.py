@@ -8,7 +8,8 @@ gender. Spellings that differ only in case or separators are one entity, so
 references stay consistent over the whole corpus.
 
 Surrogates are checked for collisions: two entities never share one, and none
-equals an entity found in the corpus. Entities that collide draw again.
+equals an entity found in the corpus. Entities that collide draw again, at last
+from longer surrogates, so that each one finds a free one.
 
 Only Spark SQL expressions are used. Only distinct entities are joined and
 grouped, so a text copied many times is analysed as one.
@@ -47,8 +48,22 @@ KINDS = {
 """Patterns by kind, in the order in which they are tried at each place."""
 
 ANY = "|".join(KINDS.values())
-ALPHABETS = {"0-9": "0123456789", "a-z": "abcdefghijklmnopqrstuvwxyz",
-             "а-я": "абвгдежзиклмнопрстуфхцчшэюя", "α-ω": "αβγδεζηθικλμνξοπρστυφχψω"}
+DIGITS, LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+ALPHABETS = {"[0-9]": DIGITS, r"\p{IsLatin}": LATIN,
+             r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
+             r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+             r"\p{IsHan}": "一中人大天小山川心文日月木林水火田石花金雨風馬高",
+             r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねの",
+             r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノ",
+             r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보소오조",
+             r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+             r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+             r"\p{IsDevanagari}": "कखगघचछजझटठडढतथदधनपफबभमयरलवशसह",
+             r"\p{IsThai}": "กขคงจฉชซญดตถทธนบปผพฟมยรลวสหอ",
+             r"\p{L}": LATIN}
+"""Characters to draw from, by the characters they replace; the last serves all other scripts."""
+REDRAWS = 3
+"""Turns in which surrogates keep their length; each later one adds a digit."""
 SYLLABLES = {"latin": ["bar", "cor", "dal", "fen", "gar", "hol", "kin", "lam", "mor", "nel", "par",
                        "ran", "sel", "tor", "ven", "wil"],
              "cyrillic": ["бар", "вол", "гор", "дан", "зор", "кам", "лес", "мир", "нов", "пет",
@@ -74,24 +89,39 @@ def drawn(seed: Column, place: Column, choices: Column, count: int) -> Column:
     return F.get(choices, (digest % count).cast("int"))
 
 
-def draw_core(core: Column, seed: Column) -> Column:
-    """A keyed character of the same script for each character of ``core``."""
+def draw_core(core: Column, seed: Column, turn: int) -> Column:
+    """A keyed character of the same script for each character of ``core``, then added digits."""
 
     hexadecimal = core.rlike("^[0-9a-f]{32,}$")
 
     def one(char: Column, place: Column) -> Column:
         new = F.when(hexadecimal & char.rlike("[a-f]"), drawn(
             seed, place, F.array(*map(F.lit, "abcdef")), 6))
-        for span, letters in ALPHABETS.items():
+        for replaced, letters in ALPHABETS.items():
             choice = drawn(seed, place, F.array(*map(F.lit, letters)), len(letters))
-            new = new.when(char.rlike(f"^[{span}]$"), choice)
+            new = new.when(char.rlike(f"^{replaced}$"), choice)
         return new.otherwise(char)
 
-    return F.transform(F.split(core, ""), one)
+    digits = F.array(*map(F.lit, DIGITS))
+    added = [drawn(seed, F.lit(f"+{k}"), digits, 10) for k in range(turn + 1 - REDRAWS)]
+    own = F.transform(F.split(core, ""), one)
+    return F.concat(own, F.array(*added)) if added else own
+
+
+def draw_address(seed: Column, turn: int) -> Column:
+    """A private address; late turns draw parts above 255, which no host can have."""
+    private = turn < REDRAWS
+    choices = [F.lit(str(k)) for k in (range(256) if private else range(256, 1000))]
+    parts = F.transform(F.array(*map(F.lit, range(3 if private else 4))), lambda i: drawn(
+        seed, i, F.array(*choices), len(choices)))
+    return F.concat(F.lit("10." if private else ""), F.array_join(parts, "."))
 
 
 def lay_out(entity: Column, core: Column) -> Column:
-    """Put the characters of ``core`` into the places of the entity's letters and digits."""
+    """Put the characters of ``core`` into the places of the entity's letters and digits.
+
+    Characters without a place follow at the end.
+    """
 
     def step(state: Column, char: Column) -> Column:
         new = F.get(core, state["used"])
@@ -101,7 +131,8 @@ def lay_out(entity: Column, core: Column) -> Column:
                         (state["used"] + filled.cast("int")).alias("used"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
-    return F.aggregate(F.split(entity, ""), start, step, lambda state: state["text"])
+    return F.aggregate(F.split(entity, ""), start, step, lambda state: F.concat(
+        state["text"], F.array_join(F.slice(core, state["used"] + 1, F.size(core)), "")))
 
 
 def draw_name(entity: Column, seed: Column, turn: int) -> Column:
@@ -133,11 +164,10 @@ def surrogate_table(found: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     taken, turn = None, 0
     while True:
         seed = F.concat_ws("/", F.lit(key), F.lit(str(turn)), "kind", "core")
-        octets = F.array_join(F.transform(F.array(*map(F.lit, range(3))), lambda i: drawn(
-            seed, i, F.array(*(F.lit(str(k)) for k in range(256))), 256)), ".")
         new = open_cores.withColumn("drawn", F.when(F.col("kind") == "address", F.array(
-            F.concat(F.lit("10."), octets))).when(F.col("kind") == "name", F.array(
-                draw_name(F.col("entity"), seed, turn))).otherwise(draw_core(F.col("core"), seed)))
+            draw_address(seed, turn))).when(F.col("kind") == "name", F.array(
+                draw_name(F.col("entity"), seed, turn))).otherwise(
+                    draw_core(F.col("core"), seed, turn)))
         new = new.withColumn("flat", F.regexp_replace(F.lower(F.array_join("drawn", "")),
                                                       r"[^\p{L}\p{N}]", ""))
         # The least entity keeps a surrogate; one that names a real entity is kept by nobody.

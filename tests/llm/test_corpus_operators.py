@@ -189,6 +189,17 @@ def test_secrets_are_replaced_in_either_case(spark):
     assert set(found[2].split()[1]) <= set("0123456789ABCDEF")
 
 
+def test_every_script_and_crowded_entities_get_surrogates(spark):
+    mails = ["信息@公司.中国", "éü@ñß.øå", "ёж@їґ.ўј", "معلومات@شركة.مصر", "ႠႡ@Ⴂ.Ⴃ", "-@-.-"]
+    mails += [f"{letter}@-.-" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    table = spark.createDataFrame(list(enumerate(mails)), DOCS)
+    found = dict(surrogates.replace_entities(table, "key", Scratch(spark, "test-scripts")).collect())
+    assert len(set(found.values()) | set(mails)) == 2 * len(mails)
+    assert all(not set(mails[k]) & set(found[k]) - set("@.") for k in range(2))
+    assert spark.range(1).select(F.lit(found[0]).rlike(r"^\p{IsHan}{2}@\p{IsHan}{2}\.\p{IsHan}{2}$")
+                                 ).first()[0]
+
+
 def test_languages_and_quality_are_learned(spark, root):
     documents = spark.read.parquet(f"{root}/documents.parquet")
     held_out = language.held_out(F.col("doc_id"))

@@ -5,7 +5,8 @@ distinct entity gets one surrogate from a secret key: digits become digits and
 letters become letters of the same script and case, while separators stay. Names
 are built from syllables of their script with the ending that fits the title's
 gender. Spellings that differ only in case or separators are one entity, so
-references stay consistent over the whole corpus.
+references stay consistent over the whole corpus. Only the dots of addresses and
+the spaces of names count, as 10.1.11.1 and 10.11.1.1 are two hosts.
 
 Surrogates are checked for collisions: two entities never share one, and none
 equals an entity found in the corpus. Entities that collide draw again, at last
@@ -82,6 +83,13 @@ def kind_of(entity: Column) -> Column:
     return found.otherwise("name")
 
 
+def core_of(text: Column, kind: Column) -> Column:
+    """What tells entities of a kind apart: lower-cased letters and digits, and places of parts."""
+    return F.when(kind == "address", text).when(
+        kind == "name", F.regexp_replace(F.lower(text), r"[^\p{L}\p{N} ]", "")).otherwise(
+        F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", ""))
+
+
 def drawn(seed: Column, place: Column, choices: Column, count: int) -> Column:
     """The choice that the keyed digest makes for one place."""
     digest = F.conv(F.substring(F.sha2(F.concat_ws("/", seed, place).cast("binary"), 256), 1, 8),
@@ -157,9 +165,9 @@ def draw_name(entity: Column, seed: Column, turn: int) -> Column:
 
 def surrogate_table(found: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """``entity, surrogate`` for distinct entities, free of collisions."""
-    plain = F.regexp_replace(F.lower("entity"), r"[^\p{L}\p{N}]", "")
-    known = scratch.save(found.select("entity", kind_of(F.col("entity")).alias("kind"),
-                                      plain.alias("core")), "entities")
+    known = found.select("entity", kind_of(F.col("entity")).alias("kind"))
+    known = scratch.save(known.withColumn("core", core_of(F.col("entity"), F.col("kind"))),
+                         "entities")
     open_cores = known.groupBy("kind", "core").agg(F.min("entity").alias("entity"))
     taken, turn = None, 0
     while True:
@@ -168,8 +176,7 @@ def surrogate_table(found: DataFrame, key: str, scratch: Scratch) -> DataFrame:
             draw_address(seed, turn))).when(F.col("kind") == "name", F.array(
                 draw_name(F.col("entity"), seed, turn))).otherwise(
                     draw_core(F.col("core"), seed, turn)))
-        new = new.withColumn("flat", F.regexp_replace(F.lower(F.array_join("drawn", "")),
-                                                      r"[^\p{L}\p{N}]", ""))
+        new = new.withColumn("flat", core_of(F.array_join("drawn", ""), F.col("kind")))
         # The least entity keeps a surrogate; one that names a real entity is kept by nobody.
         owners = new.groupBy("kind", "flat").agg(F.min("core").alias("owner"))
         used = known.select("kind", F.col("core").alias("flat"))

@@ -200,6 +200,14 @@ def test_every_script_and_crowded_entities_get_surrogates(spark):
                                  ).first()[0]
 
 
+def test_entities_with_equal_characters_stay_distinct(spark):
+    rows = ["192.168.1.11", "192.168.11.1", "Mr. Smith", "Mrs. Mith", "Mr Smith"]
+    table = spark.createDataFrame(list(enumerate(rows)), DOCS)
+    found = dict(surrogates.replace_entities(table, "key", Scratch(spark, "test-equal")).collect())
+    assert found[0] != found[1] and found[2] == found[4]
+    assert found[2].startswith("Mr") and found[3].startswith("Mrs. ")
+
+
 def test_languages_and_quality_are_learned(spark, root):
     documents = spark.read.parquet(f"{root}/documents.parquet")
     held_out = language.held_out(F.col("doc_id"))

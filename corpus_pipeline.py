@@ -19,10 +19,15 @@ from pulseboard.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language; set ``lang`` where it is missing."""
+    """Drop documents without letters; set ``lang`` where it is missing.
+
+    It stays null where no language can be told, as in a corpus without any labels.
+    """
     model = language.train(docs.select("doc_id", "text", "lang"))
-    found = language.identify(docs, model).where("lang_pred <> 'und'")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.identify(docs, model).where(
+        (F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}"))
+    told = F.nullif("lang_pred", F.lit("und"))
+    return found.withColumn("lang", F.coalesce("lang", told)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,10 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a noticeable share of benchmark passages."""
+    # The key stands in for the id, so that documents without an id are dropped too.
+    keyed = docs.select(decontaminate.row_key().alias("doc_id"), "text")
     found = decontaminate.judge(decontaminate.find_passages(
-        docs, read_table(spark, sf_dir, "benchmark"), Scratch(spark, "pipeline-benchmark")))
-    spoiled = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(spoiled, "doc_id", "left_anti").select(docs.columns)
+        keyed, read_table(spark, sf_dir, "benchmark"), Scratch(spark, "pipeline-benchmark")))
+    spoiled = found.where("contaminated").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", decontaminate.row_key()).join(
+        spoiled, "_key", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ which broadcasts them while they are small and shuffles them otherwise.
 
 Defined results: words are runs of a-z, 0-9 and non-ASCII characters, with A-Z
 lower-cased; null and empty texts have no words; an item without words or
-without an id is never found; rows that repeat an id with equal text count as
-one document each, so ids should be unique; other columns are ignored.
+without an id is never found; each row counts as a document of its own, also
+where its id is null or repeated; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -60,6 +60,11 @@ def windows_of(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             .groupBy("window").agg(F.collect_set("item_id").alias("items")))
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text; a struct, as its null fields equal each other in joins."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame, scratch: Scratch,
                   window: int = WINDOW) -> DataFrame:
     """One row per document: ``doc_id, n_words, hits, items``.
@@ -74,18 +79,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, scratch: Scratch,
     parts = windows.select("window_id", "size", F.size("window").alias("length"), F.posexplode(
         F.coalesce(*(F.when(F.col("size") == k, shingles_of(F.col("window"), k)) for k in sizes),
                    F.array().cast("array<bigint>"))).alias("offset", "shingle"))
-    texts = documents.select("doc_id", words_of(F.col("text")).alias("words"))
+    texts = documents.select(row_key().alias("key"), words_of(F.col("text")).alias("words"))
     places = None
     for size in sizes:
         wanted = parts.where(F.col("size") == size).select("shingle").distinct()
-        found = (texts.select("doc_id", F.size("words").alias("n_words"),
+        found = (texts.select("key", F.size("words").alias("n_words"),
                               F.posexplode(shingles_of(F.col("words"), size))
                               .alias("position", "shingle"))
                  .join(wanted, "shingle", "left_semi").withColumn("size", F.lit(size)))
         places = found if places is None else places.unionByName(found)
     if places is None:
         none = F.array().cast("array<int>"), F.array().cast("array<string>")
-        return texts.select("doc_id", F.size("words").cast("long").alias("n_words"),
+        return texts.select("key.doc_id", F.size("words").cast("long").alias("n_words"),
                             none[0].alias("hits"), none[1].alias("items"))
     places = scratch.save(places, "places")
     counts = places.groupBy("size", "shingle").agg(F.count("*").alias("places"))
@@ -98,26 +103,26 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, scratch: Scratch,
               .withColumn("start", F.col("position") - F.col("offset"))
               .where((F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.col("n_words"))))
     passages = starts.join(windows.select("window_id", "window"), "window_id")
-    candidates = passages.groupBy("doc_id").agg(F.collect_set(
+    candidates = passages.groupBy("key").agg(F.collect_set(
         F.struct("start", "length", "window_id", "window")).alias("candidates"))
     # The words are cut after the join, so that the join moves texts and not arrays.
-    joined = documents.select("doc_id", "text").join(candidates, "doc_id", "left").select(
-        "doc_id", words_of(F.col("text")).alias("words"), "candidates")
+    joined = documents.select(row_key().alias("key"), "text").join(candidates, "key", "left").select(
+        "key", words_of(F.col("text")).alias("words"), "candidates")
     checked = joined.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.filter(
+        "key", F.size("words").cast("long").alias("n_words"), F.filter(
             "candidates", lambda c: F.slice(F.col("words"), c["start"] + 1, c["length"])
             == c["window"]).alias("found"))
-    checked = checked.select("doc_id", "n_words", F.transform(
+    checked = checked.select("key", "n_words", F.transform(
         "found", lambda c: F.struct(c["start"].alias("start"), c["length"].alias("length")))
         .alias("spans"), F.array_distinct("found.window_id").alias("window_ids"))
     checked = scratch.save(checked, "checked")
-    owners = (checked.select("doc_id", F.explode("window_ids").alias("window_id"))
+    owners = (checked.select("key", F.explode("window_ids").alias("window_id"))
               .join(windows.select("window_id", F.explode("items").alias("item")), "window_id")
-              .groupBy("doc_id").agg(F.collect_set("item").alias("items")))
+              .groupBy("key").agg(F.collect_set("item").alias("items")))
     hits = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(
         s["start"], s["start"] + s["length"] - 1))))
-    return checked.join(owners, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce(hits, F.array().cast("array<int>")).alias("hits"),
+    return checked.join(owners, "key", "left").select(
+        "key.doc_id", "n_words", F.coalesce(hits, F.array().cast("array<int>")).alias("hits"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 

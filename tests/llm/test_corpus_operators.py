@@ -156,6 +156,15 @@ def test_passages_are_found_exactly(spark):
                                       (0, 0, 0, False), (0, 0, 0, False)]
 
 
+def test_passages_are_found_without_ids_and_under_repeated_ones(spark):
+    rows = [(None, "tiny item"), (None, "clean text here"), (7, "tiny item"), (7, "clean text here")]
+    items = spark.createDataFrame([("short", "tiny item")], "item_id string, text string")
+    found = decontaminate.judge(decontaminate.find_passages(
+        spark.createDataFrame(rows, DOCS), items, Scratch(spark, "test-ids"))).collect()
+    assert {(r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated) for r in found} == {
+        (key, *rest) for key in (None, 7) for rest in ((2, 2, 1, True), (3, 0, 0, False))}
+
+
 def test_surrogates_keep_form_identity_and_all_other_text(spark):
     rows = [(1, "Mail Bo.Li@mail.example.com, BO.LI@mail.example.com or +1 (017) 555-7713."),
             (2, "Call +1-017-555-7713; see Mrs. Smith."), (3, None), (4, "Nothing here."), (4, "")]

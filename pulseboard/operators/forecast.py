@@ -78,7 +78,7 @@ def forecast_band(long: DataFrame, holdout: int = 1, min_points: int = 3 * N_FEA
     """Fit each metric without its last ``holdout`` points; forecast every point with its band.
 
     Returns ``metric, ts, y, yhat, yhat_lower, yhat_upper, is_holdout``.
-    Metrics with fewer than ``min_points`` training points are left out.
+    Metrics with fewer than ``min_points`` training points have a null forecast and band.
     """
     feats = features("ts")
     points = long.filter(F.col("value").isNotNull())
@@ -96,7 +96,7 @@ def forecast_band(long: DataFrame, holdout: int = 1, min_points: int = 3 * N_FEA
              .filter(F.col("n") >= min_points))
     coef = stats.mapInPandas(_solver(N_FEATURES, RIDGE), "metric string, beta array<double>, sd double")
     dot = F.aggregate(F.zip_with("beta", "f", lambda b, v: b * v), F.lit(0.0), lambda acc, v: acc + v)
-    return (points.join(F.broadcast(coef), "metric")
+    return (points.join(F.broadcast(coef), "metric", "left")
             .withColumn("yhat", dot)
             .select("metric", "ts", F.col("value").alias("y"), "yhat",
                     (F.col("yhat") - F.lit(Z_80) * F.col("sd")).alias("yhat_lower"),

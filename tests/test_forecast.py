@@ -53,3 +53,14 @@ def test_forecast_errors_are_small_on_normal_points(spark, planted):
                                   holdout=8)
     errors = forecast.forecast_errors(band).filter("is_holdout").first()
     assert errors["mae"] < 15 and errors["mape"] < 8
+
+
+def test_a_short_series_keeps_its_points_with_a_null_band(spark, planted):
+    short = planted.filter(F.col("ts") < dt.datetime(2025, 6, 1, 5)).withColumn("metric", F.lit("new"))
+    long = planted.unionByName(short)
+    band = forecast.forecast_band(long)
+    rows = band.filter("metric = 'new'").collect()
+    assert len(rows) == 20 and {(r["yhat"], r["yhat_lower"], r["yhat_upper"]) for r in rows} == \
+        {(None, None, None)}
+    verdicts = anomaly.band_verdicts(band, long, "yhat_lower", "yhat_upper").collect()
+    assert {r["metric"]: r["is_alert"] for r in verdicts} == {"views": True, "new": False}

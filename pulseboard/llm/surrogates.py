@@ -28,7 +28,7 @@ from pulseboard.llm.scratch import Scratch
 
 MALE = r"Mr|Sir|Herr|Monsieur|Señor|Господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
-ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
+ADDRESS = r"(?=\d)(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 NUMBERS = [
     r"\d{9,19}",
     r"\d{4}(?:[ -]\d{4}){3}",
@@ -38,15 +38,19 @@ NUMBERS = [
 ]
 """Shapes of card and phone numbers that end where the shape ends, whatever number follows."""
 KINDS = {
-    "email": r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
+    "email": r"[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
     "address": ADDRESS,
-    "secret": r"(?<![\p{L}\d])(?:[0-9a-fA-F]{32,128}|(?i:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?![\p{L}\d])",
+    "secret": r"(?=[0-9a-zA-Z])(?<![\p{L}\d])(?:[0-9a-fA-F]{32,128}"
+              r"|(?i:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?![\p{L}\d])",
     # Numbers of other shapes go on over separators, but not into an address.
-    "number": rf"(?<![\p{{L}}\d])(?:(?:{'|'.join(NUMBERS)})(?![\p{{L}}\d]|[.-]\d)"
+    "number": rf"(?=[+(\d])(?<![\p{{L}}\d])(?:(?:{'|'.join(NUMBERS)})(?![\p{{L}}\d]|[.-]\d)"
               rf"|\+?\(?\d(?:[ ().-]{{0,2}}(?!{ADDRESS})\d){{8,18}}(?![\p{{L}}\d]))",
-    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
-"""Patterns by kind, in the order in which they are tried at each place."""
+"""Patterns by kind, in the order in which they are tried at each place.
+
+Most look at the next character first, which rules most places out cheaply.
+"""
 
 ANY = "|".join(KINDS.values())
 DIGITS, LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import (bpe, decontaminate, language, ngram_join, quality, surrogates,
-                            token_files, warc)
+from pulseboard.llm import (bpe, centroids, decontaminate, language, ngram_join, quality,
+                            resample, sharding, surrogates, token_files, warc)
 from pulseboard.llm.scratch import Scratch
 from pulseboard.sources.tables import read_table
 
@@ -75,3 +75,24 @@ def page_archive(spark: SparkSession, folder: str,
     records = warc.read_archives(scratch.save(manifest, "manifest"), with_html=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type",
                           "refers_to")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal every document to one of 16 shards of nearly equal bytes."""
+    dealt = sharding.assign_shards(read_table(spark, folder, "documents"), Scratch(spark, "shards"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of all long enough documents, those like the benchmark's texts above all."""
+    return resample.resample(read_table(spark, folder, "documents"),
+                             read_table(spark, folder, "benchmark"), Scratch(spark, "resample"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids."""
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"),
+                                      Scratch(spark, "clusters"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        centroids.centroid_digest(F.col("centroid")).alias("centroid_sha256"))

@@ -1,4 +1,4 @@
-"""Typing and validation of tab-separated feed export batches.
+"""Typing, validation and writing of tab-separated feed export batches.
 
 Each batch arrives as lines; line 1 is a header naming the fields in the
 order the data lines use. Parsing is column logic only: the header row of
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 EXPORT_FIELDS = ["user_id", "post_id", "action", "time", "gender", "age", "country", "city", "os",
                  "source", "exp_group"]
 TYPED_COLUMNS = ["batch_id", "line_no", *EXPORT_FIELDS]
+TYPED_DDL = ("batch_id bigint, line_no int, user_id bigint, post_id bigint, action string, "
+             "time timestamp, gender int, age int, country string, city string, os string, "
+             "source string, exp_group int")
 STRING_FIELDS = ["action", "country", "city", "os", "source"]
 INT_FIELDS = ["gender", "age", "exp_group"]
 
@@ -105,28 +108,16 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def redelivered_batches(lines: DataFrame) -> DataFrame:
-    """Batches whose whole ``(line_no, line)`` sequence repeats a batch with a smaller id.
+def escape(value: Column) -> Column:
+    """A value as a field of an export line; the inverse of ``unescape``."""
+    text = F.replace(value.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    text = F.replace(F.replace(text, F.lit("\t"), F.lit("\\t")), F.lit("\n"), F.lit("\\n"))
+    return F.coalesce(text, F.lit(NULL_TOKEN))
 
-    Batches are grouped by an order-independent signature (line count and two
-    independent 64-bit hash sums), and each batch is then checked line by line
-    against the smallest batch of its group only, so verification is linear
-    in the number of lines and never pairs every batch with every other.
-    Returns ``batch_id, repeats_batch_id``.
-    """
-    h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit(7919), "line", "line_no").cast("decimal(38,0)")
-    signatures = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"),
-                                               F.sum(h2).alias("s2"))
-    first = signatures.groupBy("n", "s1", "s2").agg(F.min("batch_id").alias("repeats_batch_id"))
-    candidates = (signatures.join(first, ["n", "s1", "s2"])
-                  .filter(F.col("batch_id") > F.col("repeats_batch_id"))
-                  .select("batch_id", "repeats_batch_id", "n"))
-    mine = lines.select("batch_id", "line_no", "line")
-    theirs = lines.select(F.col("batch_id").alias("repeats_batch_id"), "line_no",
-                          F.col("line").alias("their_line"))
-    matched = (mine.join(candidates, "batch_id")
-               .join(theirs, ["repeats_batch_id", "line_no"], "left")
-               .groupBy("batch_id", "repeats_batch_id", "n")
-               .agg(F.count_if(F.col("line") == F.col("their_line")).alias("same")))
-    return matched.filter(F.col("same") == F.col("n")).select("batch_id", "repeats_batch_id")
+
+def format_lines(feed: DataFrame) -> DataFrame:
+    """Each feed row as a tab-separated line: ``batch_date, time, line``; the date is that of ``time``."""
+    fields = [F.date_format(name, TIME_FORMAT) if name == "time" else F.col(name)
+              for name in EXPORT_FIELDS]
+    return feed.select(F.to_date("time").alias("batch_date"), "time",
+                       F.concat_ws("\t", *map(escape, fields)).alias("line"))

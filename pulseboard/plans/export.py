@@ -1,55 +1,80 @@
-"""Export ingest jobs: type delivered batches, quarantine bad lines, merge into the feed table."""
+"""Export jobs: type delivered batches, quarantine bad lines, merge into the feed table, write lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulseboard.operators import export
-from pulseboard.sources import sinks, tables
+from pulseboard.operators import export, ordering
+from pulseboard.plans.sql_parts import FEED
+from pulseboard.sources import deliveries, sinks, tables
 
 
-def ingest_lines(lines: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
-    """Type every data line; append valid rows and quarantined lines, each once per line key."""
-    parsed = export.parse_lines(lines).persist()
-    try:
-        sinks.append_new(export.valid_rows(parsed), typed_path, ["batch_id", "line_no"])
-        sinks.append_new(export.quarantined(parsed), quarantine_path, ["batch_id", "line_no"])
-    finally:
-        parsed.unpersist()
-    return lines.sparkSession.read.parquet(typed_path)
+def take_lines(lines: DataFrame, typed_path: str, quarantine_path: str | None = None,
+               skip_repeats: bool = False) -> DataFrame:
+    """Type the lines of new batches, store valid rows and quarantined lines, and return the table.
+
+    Both tables are partitioned by batch. The ledger beside the typed table tells which
+    batches are new, so stored rows are never compared with a delivery and never
+    change. ``skip_repeats`` leaves out batches that repeat an earlier one; the ledger
+    names the batch they repeat. Only the ids of new batches reach the driver.
+    """
+    spark = lines.sparkSession
+    fresh = sinks.materialize(
+        deliveries.new_batches(lines, deliveries.read_ledger(spark, typed_path)))
+    wanted = fresh.where("repeats_batch_id is null") if skip_repeats else fresh
+    batches = [row.batch_id for row in wanted.select("batch_id").collect()]
+    if batches:
+        parsed = export.parse_lines(lines.where(F.col("batch_id").isin(batches))).persist()
+        try:
+            deliveries.append_batches(export.valid_rows(parsed), typed_path, batches)
+            if quarantine_path:
+                deliveries.append_batches(export.quarantined(parsed), quarantine_path, batches)
+        finally:
+            parsed.unpersist()
+    deliveries.record(fresh, typed_path)
+    return read_typed(spark, typed_path)
+
+
+def read_typed(spark: SparkSession, typed_path: str) -> DataFrame:
+    """The typed rows of all batches taken so far."""
+    return deliveries.read_stored(spark, typed_path, export.TYPED_DDL)
 
 
 def feed_export_ingest(spark: SparkSession, root: str, typed_path: str | None = None,
                        quarantine_path: str | None = None) -> DataFrame:
     """Read export batches by their headers, store typed rows and quarantine the rest."""
-    lines = tables.export_lines(spark, root)
-    typed_path = typed_path or sinks.job_store(spark, "export_ingest", root, "typed")
-    quarantine_path = quarantine_path or sinks.job_store(spark, "export_ingest", root, "quarantine")
-    return ingest_lines(lines, typed_path, quarantine_path)
+    return take_lines(
+        tables.export_lines(spark, root),
+        typed_path or sinks.job_store(spark, "export_ingest", root, "typed"),
+        quarantine_path or sinks.job_store(spark, "export_ingest", root, "quarantine"))
 
 
-def merge_lines(lines: DataFrame, typed_path: str, redelivery_path: str) -> DataFrame:
-    """Upsert typed rows of batches that are not re-deliveries, keyed by ``(batch_id, line_no)``.
+def feed_export_merge(spark: SparkSession, root: str, typed_path: str | None = None) -> DataFrame:
+    """Merge newly received batches into the typed feed table, skipping re-deliveries."""
+    return take_lines(tables.export_lines(spark, root),
+                      typed_path or sinks.job_store(spark, "export_merge", root, "typed"),
+                      skip_repeats=True)
 
-    Re-delivered batches are recorded with the batch they repeat. Rows already
-    in the table are never changed, so rerunning over the same or a larger set
-    of batches adds nothing twice.
-    """
-    sinks.append_new(export.redelivered_batches(lines), redelivery_path, ["batch_id"])
-    repeats = lines.sparkSession.read.parquet(redelivery_path)
-    fresh = lines.join(repeats.select("batch_id"), "batch_id", "left_anti")
-    rows = export.valid_rows(export.parse_lines(fresh))
-    sinks.append_new(rows, typed_path, ["batch_id", "line_no"])
-    return lines.sparkSession.read.parquet(typed_path)
 
+def feed_export_write_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the feed log as sorted lines of text, one folder and one header for each day.
 
-def feed_export_merge(spark: SparkSession, root: str, typed_path: str | None = None,
-                      redelivery_path: str | None = None) -> DataFrame:
-    """Merge newly received batches into the typed feed table, skipping re-deliveries."""
-    lines = tables.export_lines(spark, root)
-    typed_path = typed_path or sinks.job_store(spark, "export_merge", root, "typed")
-    redelivery_path = redelivery_path or sinks.job_store(spark, "export_merge", root, "redelivered")
-    return merge_lines(lines, typed_path, redelivery_path)
+    Lines are sorted by time and then by their text in ranges, so no day passes through
+    one task. Files of a day follow each other by name. A rerun replaces the days it holds.
+    """
+    lines = ordering.number_rows(
+        export.format_lines(tables.feed_actions(spark, root)), [F.col("time"), F.col("line")],
+        "place", sinks.materialize, within="batch_date")
+    header = F.lit("\t".join(export.EXPORT_FIELDS))
+    lines = lines.select("batch_date", (F.col("place") + 2).alias("line_no"), "line").unionByName(
+        lines.select("batch_date").distinct()
+        .select("batch_date", F.lit(1).cast("long").alias("line_no"), header.alias("line")))
+    order = ["batch_date", "line_no"]
+    (lines.repartitionByRange(*order).sortWithinPartitions(*order).select("batch_date", "line")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
+     .text(path or sinks.job_store(spark, "export_write", root, "lines")))
+    return lines
 
 
 def _parse_sql() -> str:
@@ -105,3 +130,21 @@ rep AS (SELECT DISTINCT b.batch_id FROM c AS b JOIN c AS a ON a.body = b.body AN
 lines AS (SELECT * FROM feed_export_lines WHERE batch_id NOT IN (SELECT batch_id FROM rep)),
 {_parse_sql()}
 """
+
+
+def _written_field(name: str) -> str:
+    if name == "time":
+        return "strftime(t, '%Y-%m-%d %H:%M:%S')"
+    return (f"coalesce(replace(replace(replace(CAST({name} AS VARCHAR), '\\', '\\\\'), chr(9), '\\t'), "
+            f"chr(10), '\\n'), '\\N')")
+
+
+FEED_EXPORT_WRITE_JOB_SQL = f"""
+WITH r AS (SELECT d AS batch_date, t, concat_ws(chr(9), {", ".join(map(_written_field, export.EXPORT_FIELDS))})
+                  AS line
+           FROM ({FEED}))
+SELECT batch_date, 1 + row_number() OVER (PARTITION BY batch_date ORDER BY t, line) AS line_no, line
+FROM r
+UNION ALL SELECT DISTINCT batch_date, 1, concat_ws(chr(9), {", ".join(f"'{n}'" for n in export.EXPORT_FIELDS)})
+FROM r
+"""

@@ -120,16 +120,6 @@ def test_export_lines_are_typed_and_quarantined(spark, lines):
     assert parsed[(1, 9)]["reason"] == "user_id"
 
 
-def test_redelivered_batches_are_skipped_and_merge_is_idempotent(spark, lines):
-    repeats = export.redelivered_batches(lines).collect()
-    assert [(r["batch_id"], r["repeats_batch_id"]) for r in repeats] == [(3, 2)]
-    typed, seen = fresh(spark, "typed"), fresh(spark, "redelivered")
-    first = export_plans.merge_lines(lines, typed, seen).count()
-    second = export_plans.merge_lines(lines, typed, seen).count()
-    assert first == second == 3
-    assert spark.read.parquet(seen).count() == 1
-
-
 @pytest.mark.parametrize("detector", ["forecast", "seasonal", "threshold", "iqr"])
 def test_alert_job_detectors_share_one_shape(spark, root, detector):
     box = fresh(spark, f"alerts-{detector}")

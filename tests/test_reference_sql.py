@@ -27,7 +27,7 @@ CASES = [
     (reports, "feed_report_daily_job"), (reports, "full_report_job"),
     (reports, "feed_quality_daily"),
     (export, "feed_export_ingest"), (export, "feed_export_merge"),
-    (usage, "retention_job"), (usage, "audience_flow_job"), (usage, "session_report_job"),
+    (export, "feed_export_write_job"), (usage, "retention_job"), (usage, "audience_flow_job"), (usage, "session_report_job"),
     (usage, "post_report_job"),
 ]
 
@@ -57,7 +57,7 @@ ODD_CASES = [(activity, "dimension_slices"), (activity, "user_activity_all"),
              (experiments, "bucket_metrics"), (experiments, "experiment_summary"),
              (alerts, "anomaly_iqr"), (reports, "feed_quality_daily"),
              (reports, "period_comparison"), (export, "feed_export_ingest"),
-             (export, "feed_export_merge"), (usage, "retention_job"),
+             (export, "feed_export_merge"), (export, "feed_export_write_job"), (usage, "retention_job"),
              (usage, "audience_flow_job"), (usage, "session_report_job"),
              (usage, "post_report_job")]
 

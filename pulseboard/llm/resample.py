@@ -24,14 +24,15 @@ ignored; an empty table gives an empty result, and an empty target equal gains.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.decontaminate import words_of
 from pulseboard.llm.literals import constant
-from pulseboard.llm.ranks import number_rows
 from pulseboard.llm.scratch import Scratch
+from pulseboard.operators.ordering import number_rows
 
 BUCKETS = 10_000
 LAST_ID = (1 << 63) - 1
@@ -124,7 +125,7 @@ def resample(documents: DataFrame, target: DataFrame, scratch: Scratch, percent:
     wanted = scores.where(long_enough).count() * percent // 100
     drawn = long_enough & above_cutoff(scores.where(long_enough), wanted)
     ranked = number_rows(scores.where(drawn), [F.desc("score"), F.asc_nulls_last("doc_id")],
-                         "place", scratch, "ranked")
+                         "place", partial(scratch.save, name="ranked"))
     rank = F.when(F.col("place") < wanted, F.col("place") + 1)
     columns = ["doc_id", "n_features", "weight", "score"]
     return ranked.select(*columns, rank.alias("rank")).unionByName(

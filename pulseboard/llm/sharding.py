@@ -21,12 +21,14 @@ an empty result.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.llm.ranks import number_rows
 from pulseboard.llm.scratch import Scratch
+from pulseboard.operators.ordering import number_rows
 
 TOKENS = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 WHOLE_SHARE = 0.25
@@ -89,5 +91,5 @@ def assign_shards(documents: DataFrame, scratch: Scratch, shards: int = 16) -> D
         "unit long, shard int")
     dealt = sized.join(F.broadcast(places), "unit").select(
         "doc_id", "size", "text_crc32", "tokens", "shard")
-    return number_rows(dealt, [F.col("doc_id"), F.col("text_crc32")], "slot", scratch, "dealt",
-                       within="shard")
+    return number_rows(dealt, [F.col("doc_id"), F.col("text_crc32")], "slot",
+                       partial(scratch.save, name="dealt"), within="shard")

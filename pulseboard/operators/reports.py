@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import as_date, date_lit, on_days, ratio
-from pulseboard.operators import audience
+from pulseboard.functions.columns import as_date, date_lit, is_like, is_view, ratio
+from pulseboard.operators import audience, user_dates
 
 FEED_METRICS = ["feed_dau", "views_per_user", "ctr", "feed_stickiness", "dau_both",
                 "dau_feed_only"]
@@ -20,7 +20,8 @@ MESSAGE_METRICS = ["message_dau", "messages_sent", "messages_per_user", "message
 MONTHLY_METRICS = ["feed_dau", "views_per_user", "ctr", "feed_stickiness", "message_dau",
                    "messages_sent", "messages_per_user", "message_stickiness", "dau_both",
                    "dau_feed_only"]
-WEEKLY_METRICS = ["DAU", "likes", "views", "CTR"]
+# Metrics of the weekly charts with the names they have there.
+WEEKLY_METRICS = {"feed_dau": "DAU", "likes": "likes", "views": "views", "ctr": "CTR"}
 ANCHORS = [("yesterday", 1), ("week_ago", 7), ("month_ago", 30)]
 
 
@@ -36,45 +37,56 @@ def _unpivot(df: DataFrame, metrics: list[str]) -> DataFrame:
     return wide.unpivot(["date"], metrics, "metric", "value")
 
 
-def monthly_metrics(feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date,
-                    window: int = 30, only=None) -> DataFrame:
-    """``(metric, date, value)`` for the ten feed, messenger and overlap metrics of each date.
+def daily_metrics(feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date,
+                  window: int = 30) -> DataFrame:
+    """``(metric, date, value)`` of each date: the ten compared metrics, and feed likes and views.
 
-    Feed metrics exist on dates with feed rows and messenger metrics on dates
-    with message rows; a value is NULL only when its denominator is 0. With
-    ``only`` (a list of dates), the per-day scans read just those days; the
-    trailing-window user counts still read the window before each of them.
+    Feed metrics exist on dates with feed rows and messenger metrics on dates with
+    message rows; a value is NULL only when its denominator is 0. The feed log is
+    scanned once; the message log once for the range and once, one column only, for
+    everyone who has ever sent a message.
     """
-    days = (last - first).days
-    day_feed, day_messages = feed, messages
-    if only:
-        day_feed = feed.filter(on_days("time", only))
-        day_messages = messages.filter(on_days("time", only))
-    fd = audience.feed_daily(day_feed, first, last)
-    fs = audience.stickiness(feed, last, window, days).select("date", F.col("stickiness")
-                                                              .alias("feed_stickiness"))
-    ov = audience.product_overlap(day_feed, messages, first, last)
-    feed_wide = (fd.join(fs, "date", "left").join(ov, "date", "left")
-                 .select("date", F.col("DAU").alias("feed_dau"),
-                         ratio("views", "DAU").alias("views_per_user"), F.col("CTR").alias("ctr"),
-                         "feed_stickiness", "dau_both", "dau_feed_only"))
-    md = audience.message_daily(day_messages, first, last)
-    ms = audience.stickiness(messages, last, window, days).select(
-        "date", F.col("stickiness").alias("message_stickiness"))
-    message_wide = (md.join(ms, "date", "left")
-                    .select("date", F.col("DAU").alias("message_dau"), "messages_sent",
-                            "messages_per_user", "message_stickiness"))
-    return _unpivot(feed_wide, FEED_METRICS).unionByName(_unpivot(message_wide, MESSAGE_METRICS))
+    reach = first - dt.timedelta(days=window - 1)
+    feed_users = user_dates.user_dates(feed, reach, last, {
+        "views": F.count_if(is_view()), "likes": F.count_if(is_like())}).join(
+        audience.senders(messages).withColumn("is_sender", F.lit(True)), "user_id", "left")
+    by_feed = user_dates.date_totals(feed_users, first, last, window, ["views", "likes"],
+                                     ["is_sender"])
+    by_messages = user_dates.date_totals(
+        user_dates.user_dates(messages, reach, last, {"sent": F.count("*")}), first, last, window,
+        ["sent"])
+    stickiness = F.lit(100.0) * ratio("users", "window_users")
+    feed_wide = by_feed.select(
+        "date", F.col("users").alias("feed_dau"), ratio("views", "users").alias("views_per_user"),
+        ratio("likes", "views").alias("ctr"), stickiness.alias("feed_stickiness"),
+        F.col("is_sender").alias("dau_both"),
+        (F.col("users") - F.col("is_sender")).alias("dau_feed_only"), "likes", "views")
+    message_wide = by_messages.select(
+        "date", F.col("users").alias("message_dau"), F.col("sent").alias("messages_sent"),
+        ratio("sent", "users").alias("messages_per_user"), stickiness.alias("message_stickiness"))
+    return _unpivot(feed_wide, [*FEED_METRICS, "likes", "views"]).unionByName(
+        _unpivot(message_wide, MESSAGE_METRICS))
 
 
 def report_series(feed: DataFrame, messages: DataFrame, as_of: dt.date) -> DataFrame:
-    """The data behind the weekly (7 days) and monthly (31 dates) report charts."""
+    """The data behind the weekly (7 days) and monthly (31 dates) report charts.
+
+    Both sections are taken from the same daily values: a value goes to each section
+    that shows its metric and date.
+    """
     as_of = as_date(as_of)
-    weekly = _unpivot(audience.weekly_feed_kpis(feed, as_of), WEEKLY_METRICS)
-    monthly = monthly_metrics(feed, messages, as_of - dt.timedelta(days=30), as_of)
-    return (weekly.withColumn("section", F.lit("weekly"))
-            .unionByName(monthly.withColumn("section", F.lit("monthly")))
-            .select("section", "metric", "date", "value"))
+    values = daily_metrics(feed, messages, as_of - dt.timedelta(days=30), as_of)
+    in_week = F.col("date").between(date_lit(as_of - dt.timedelta(days=7)),
+                                    date_lit(as_of - dt.timedelta(days=1)))
+    weekly = F.create_map(*(F.lit(x) for pair in WEEKLY_METRICS.items() for x in pair))
+    sections = F.array(
+        F.when(F.col("metric").isin(MONTHLY_METRICS),
+               F.struct(F.lit("monthly").alias("section"), "metric")),
+        F.when(in_week, F.struct(F.lit("weekly").alias("section"),
+                                 F.try_element_at(weekly, "metric").alias("metric"))))
+    return (values.select(F.explode(sections).alias("shown"), "date", "value")
+            .filter("shown.metric IS NOT NULL")
+            .select("shown.section", "shown.metric", "date", "value"))
 
 
 def anchor_spine(spark: SparkSession, as_of: dt.date, metrics=MONTHLY_METRICS,
@@ -96,9 +108,8 @@ def period_comparison(feed: DataFrame, messages: DataFrame, as_of: dt.date,
     chosen = _anchors(offsets)
     longest = max(back for _, back in chosen)
     nearest = min(back for _, back in chosen)
-    anchors = [as_of - dt.timedelta(days=back) for _, back in chosen]
-    values = monthly_metrics(feed, messages, as_of - dt.timedelta(days=longest),
-                             as_of - dt.timedelta(days=nearest), only=anchors)
+    values = daily_metrics(feed, messages, as_of - dt.timedelta(days=longest),
+                           as_of - dt.timedelta(days=nearest))
     spine = anchor_spine(feed.sparkSession, as_of, offsets=offsets)
     return (spine.join(values, ["metric", "date"], "left")
             .select("metric", "anchor", "date", "value"))

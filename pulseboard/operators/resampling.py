@@ -18,6 +18,8 @@ from pulseboard.functions.columns import ratio
 from pulseboard.functions.random import poisson, uniform
 from pulseboard.operators import significance as sig
 
+ROWS_PER_TASK = 5_000_000
+
 
 def _replicates(n: int):
     return F.explode(F.sequence(F.lit(1), F.lit(int(n)))).alias("replicate")
@@ -27,11 +29,16 @@ def poisson_bootstrap(units: DataFrame, n: int = 2000, seed: int = 0,
                       group_col: str = "exp_group") -> DataFrame:
     """Per arm and replicate ``1..n``: ``sum(w * likes) / sum(w * views)`` with ``w ~ Poisson(1)``.
 
-    Each user's weight in a replicate depends only on ``(seed, replicate,
-    user_id)``.
+    A unit is a user in an arm. Its weight in a replicate depends only on ``(seed,
+    replicate, arm, user_id)``, so a user found in two arms has independent weights in
+    them. Units are first spread over enough tasks that none makes more than about
+    ``ROWS_PER_TASK`` weighted rows; ``units`` is counted for that, so store it before.
     """
-    expanded = units.select(group_col, "user_id", "likes", "views", _replicates(n))
-    weight = poisson(uniform(seed, "replicate", "user_id"))
+    tasks = max(1, -(-units.count() * n // ROWS_PER_TASK))
+    spread = units.select(group_col, "user_id", "likes", "views").repartition(
+        tasks, group_col, "user_id")
+    expanded = spread.select("*", _replicates(n))
+    weight = poisson(uniform(seed, "replicate", group_col, "user_id"))
     weighted = expanded.withColumn("w", weight)
     return (weighted.groupBy(group_col, "replicate")
             .agg(F.sum(F.col("w") * F.col("likes")).alias("wl"),

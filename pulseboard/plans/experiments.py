@@ -86,13 +86,13 @@ def smoothed_ctr_tests(spark: SparkSession, root: str, experiment_id: int = 2,
 def poisson_bootstrap(spark: SparkSession, root: str, experiment_id: int = 2,
                       n: int = D.REPLICATES_BOOTSTRAP, seed: int = D.SEED) -> DataFrame:
     """Seeded Poisson bootstrap replicates of the pooled CTR per arm."""
-    return rs.poisson_bootstrap(user_ctr(spark, root, experiment_id), n, seed)
+    return rs.poisson_bootstrap(_units(spark, root, experiment_id, shared=True)[0], n, seed)
 
 
 def bootstrap_difference(spark: SparkSession, root: str, experiment_id: int = 2,
                          n: int = D.REPLICATES_BOOTSTRAP, seed: int = D.SEED) -> DataFrame:
     """Treatment minus control pooled CTR per replicate, with a 95% percentile interval."""
-    units, exp = _units(spark, root, experiment_id)
+    units, exp = _units(spark, root, experiment_id, shared=True)
     return rs.bootstrap_difference(rs.poisson_bootstrap(units, n, seed), exp["control_group"],
                                    exp["treatment_group"])
 

@@ -39,16 +39,15 @@ def feed_report_daily_job(spark: SparkSession, root: str, as_of: dt.date = D.AS_
     """Yesterday's feed KPIs as text, plus the seven-day KPI series behind the charts.
 
     The text goes to the outbox (once per ``as_of``); the series is stored in a
-    table partitioned by report date, replaced when the report is rerun.
+    table partitioned by report date, replaced when the report is rerun. A week
+    without feed rows gives an empty series and no text.
     """
     as_of = as_date(as_of)
     kpis = audience.weekly_feed_kpis(tables.feed_actions(spark, root), as_of)
     report = reports.daily_report_text(kpis, as_of - dt.timedelta(days=1))
     store = series_store or sinks.job_store(spark, "feed_report", root, "series")
-    sinks.overwrite_partitions(report.withColumn("report_date", date_lit(as_of)), store,
-                               "report_date")
-    result = (spark.read.parquet(store).filter(F.col("report_date") == date_lit(as_of))
-              .select("date", "DAU", "likes", "views", "CTR", "text"))
+    result = sinks.replace_partition(report.select("date", "DAU", "likes", "views", "CTR", "text"),
+                                     store, "report_date", as_of.isoformat())
     box = outbox or sinks.job_store(spark, "feed_report", root, "outbox")
     sinks.to_outbox(spark, box, result.filter(F.col("text").isNotNull()).select(
         F.lit(REPORT_CHANNEL).alias("channel"), date_lit(as_of).cast("timestamp").alias("as_of"),

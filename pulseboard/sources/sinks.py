@@ -41,6 +41,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> Non
      .partitionBy(partition_column).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value) -> DataFrame:
+    """Make ``df`` the whole partition ``column=value`` of a table, also when ``df`` is empty.
+
+    Returns the stored rows. Every other partition stays.
+    """
+    target = f"{path.rstrip('/')}/{column}={value}"
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
 

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import as_timestamp
-from pulseboard.operators import anomaly, forecast, series
+from pulseboard.functions.columns import as_timestamp, ratio
+from pulseboard.operators import anomaly, breakdown, forecast, series
 from pulseboard.plans import defaults as D
 from pulseboard.plans.sql_parts import FEED, MESSAGES, ts_sql
 from pulseboard.sources import sinks, tables
@@ -199,6 +199,51 @@ def alert_job(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
     return verdicts
 
 
+def alert_job_by_detector(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
+                          detector: str = "forecast", outbox: str | None = None) -> DataFrame:
+    """The newest bucket judged by all four detectors side by side; ``detector`` decides on alerts.
+
+    A verdict is false where the value or its band is missing. Texts of alerts go to the
+    outbox once per metric and bucket. ``forecast_error`` is that of the chosen detector,
+    and NULL for the two that do not forecast.
+    """
+    long = _long(spark, root, now)
+    found = anomaly.latest(anomaly.day_over_day(long)).select("metric", "ts", "current_value", "diff")
+    for name, judge in DETECTORS.items():
+        found = found.join(judge(long).select(
+            "metric", F.col("is_alert").alias(f"{name}_alert"), F.col("yhat").alias(f"{name}_yhat"),
+            F.col("ts").alias("judged_ts")), "metric", "left").withColumn(
+            # A metric without a value now is judged at an older bucket, which does not count.
+            f"{name}_alert", F.coalesce(F.col(f"{name}_alert") & (F.col("judged_ts") == F.col("ts")),
+                                        F.lit(False))).drop("judged_ts")
+    error = F.round(F.abs(100 * ratio(F.col("current_value") - F.col(f"{detector}_yhat"),
+                                      "current_value")), 2)
+    found = found.withColumn("is_alert", F.col(f"{detector}_alert")).withColumn("forecast_error", error)
+    forecast_line = F.when(F.col("forecast_error").isNotNull(), F.format_string(
+        "\nrelative forecast error %.2f%%", "forecast_error")).otherwise("")
+    text = F.concat(anomaly.alert_text(F.col("metric"), F.col("current_value"), F.col("diff")),
+                    forecast_line)
+    verdicts = sinks.store_run(found.select(
+        "metric", "ts", "current_value", "diff", "threshold_alert", "iqr_alert", "seasonal_alert",
+        "forecast_alert", "is_alert", "forecast_error", F.when(F.col("is_alert"), text).alias("text")),
+        sinks.job_store(spark, "alert_detectors", root,
+                        f"verdicts/{detector}/now={as_timestamp(now):%Y%m%dT%H%M%S}"))
+    sinks.to_outbox(spark, outbox or sinks.job_store(spark, "alert_detectors", root, "outbox"),
+                    verdicts.filter("is_alert").select(
+        F.lit(ALERT_CHANNEL).alias("channel"), F.col("ts").alias("as_of"),
+        F.concat(F.lit(detector + ":"), F.col("metric")).alias("kind"), "text"))
+    return verdicts
+
+
+def alert_breakdown_job(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
+                        threshold: float = D.THRESHOLD) -> DataFrame:
+    """For each metric that alerts day over day, which user groups moved since yesterday."""
+    scored = anomaly.anomaly_threshold(_long(spark, root, now), threshold, latest_only=True)
+    return breakdown.alert_breakdown(
+        tables.feed_actions(spark, root), tables.message_actions(spark, root),
+        scored.filter("is_alert").collect(), D.BUCKET_SECONDS)
+
+
 def forecast_backtest_job(spark: SparkSession, root: str, now: dt.datetime = D.NOW,
                           holdout: int = 4) -> DataFrame:
     """Hold out the last hour of each metric, report its errors next to the band."""
@@ -276,6 +321,38 @@ FROM l WHERE l.metric IN (SELECT metric FROM ({_LATEST_ALERTS_SQL}))
   AND CAST(l.ts AS DATE) IN (DATE '{D.NOW.date()}', DATE '{D.NOW.date()}' - 1)
 """
 
+
+
+def _breakdown_sql() -> str:
+    def groups(log, dim, metric, value):
+        side = "t >= a.ts{0} AND t < a.ts{0} + INTERVAL 15 MINUTE"
+        now, before = side.format(""), side.format(" - INTERVAL 1 DAY")
+        return f"""
+SELECT a.metric, '{dim}' AS dimension, CAST({dim} AS VARCHAR) AS dimension_value,
+       {value.format(now)} AS current_value, {value.format(before)} AS day_ago_value,
+       any_value(a.current_value - a.day_ago_value) AS total
+FROM a JOIN {log} ON ({now}) OR ({before}) WHERE a.metric = '{metric}' GROUP BY ALL"""
+
+    likes, views = ("count(*) FILTER (WHERE act = '" + act + "' AND {0})" for act in ("like", "view"))
+    users, rows = "count(DISTINCT user_id) FILTER (WHERE {0})", "count(*) FILTER (WHERE {0})"
+    metrics = [("f", "DAU_feed", users), ("f", "likes", likes), ("f", "views", views),
+               ("f", "CTR", f"{likes}::DOUBLE / nullif({views}, 0)"),
+               ("m", "DAU_messages", users), ("m", "messages_sent", rows)]
+    parts = [groups(log, dim, metric, f"CAST({value} AS DOUBLE)")
+             for log, metric, value in metrics for dim in breakdown.DIMENSIONS]
+    messages = MESSAGES.replace("gender,", "country, city, source, exp_group, gender,")
+    return f"""
+WITH a AS ({_LATEST_ALERTS_SQL}), f AS ({FEED}), m AS ({messages}),
+g AS ({" UNION ALL ".join(parts)})
+SELECT metric, dimension, dimension_value, current_value, day_ago_value,
+       current_value - day_ago_value AS change,
+       CASE WHEN metric <> 'CTR' THEN (current_value - day_ago_value) / total END AS share
+FROM g
+"""
+
+
+ALERT_BREAKDOWN_JOB_SQL = _breakdown_sql()
+
 ANOMALY_IQR_SQL = f"""
 WITH s AS ({METRIC_SERIES_SQL}), l AS ({_LONG_SQL}),
 w AS (SELECT metric, ts, value,

@@ -22,7 +22,7 @@ CASES = [
     (alerts, "metric_series"), (alerts, "metric_series_filled"), (alerts, "day_over_day"),
     (alerts, "anomaly_threshold"), (alerts, "anomaly_iqr"), (alerts, "alert_messages"),
     (alerts, "alert_context"), (alerts, "seasonal_baseline"), (alerts, "seasonal_alerts"),
-    (alerts, "alert_backfill"),
+    (alerts, "alert_backfill"), (alerts, "alert_breakdown_job"),
     (reports, "period_comparison"), (reports, "report_series"),
     (reports, "feed_report_daily_job"), (reports, "full_report_job"),
     (reports, "feed_quality_daily"),

@@ -7,6 +7,8 @@ inside whole-stage code generation and never crosses into Python.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,12 +87,14 @@ def in_days(c: str | Column, first: dt.date | str, last: dt.date | str) -> Colum
 
 
 def on_days(c: str | Column, days) -> Column:
-    """``day(c)`` is one of ``days``, as an OR of per-day ranges that still prunes the scan."""
-    terms = [in_days(c, d, d) for d in sorted({as_date(d) for d in days})]
-    expr = terms[0]
-    for term in terms[1:]:
-        expr = expr | term
-    return expr
+    """``day(c)`` is one of ``days``, as one range for each run of days, which still prunes the scan."""
+    runs: list[list[dt.date]] = []
+    for day in sorted({as_date(d) for d in days}):
+        if runs and day - runs[-1][1] == dt.timedelta(days=1):
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    return reduce(or_, (in_days(c, first, last) for first, last in runs), F.lit(False))
 
 
 def floor_time(c: str | Column, seconds: int) -> Column:

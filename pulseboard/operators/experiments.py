@@ -50,9 +50,10 @@ def _bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ARMS) -> Dat
 def experiment_units_all(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Units of every experiment at once: ``(experiment_id, exp_group, user_id)`` rows.
 
-    The exploded arm table joins the feed on ``exp_group`` (broadcast after a
-    size check), each row keeping only events in its experiment's period. The
-    scan is pruned to the span covering all periods.
+    The feed is reduced to one row per arm, user and day before the periods of all
+    experiments are joined to it, so overlapping experiments multiply these few rows
+    and not the events. The arm table is broadcast after a size check, and the scan is
+    pruned to the span covering all periods.
     """
     arms = experiment_arms(experiments)
     span = arms.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
@@ -63,11 +64,12 @@ def experiment_units_all(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     rows = feed.filter(in_days("time", span["lo"], span["hi"]) & F.col("exp_group").isNotNull())
     arm_table = _bounded_broadcast(arms.select("experiment_id", "exp_group", "start_date",
                                                "end_date"))
-    day = utc_day("time")
-    joined = rows.join(arm_table, "exp_group").filter(
-        (day >= F.col("start_date")) & (day <= F.col("end_date")))
+    daily = rows.groupBy("exp_group", "user_id", utc_day("time").alias("day")).agg(
+        F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"))
+    joined = daily.join(arm_table, "exp_group").filter(
+        F.col("day").between(F.col("start_date"), F.col("end_date")))
     return (joined.groupBy("experiment_id", "exp_group", "user_id")
-            .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"))
+            .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
             .withColumn("ctr", ratio("likes", "views")))
 
 
@@ -115,7 +117,7 @@ def linearized_likes(units: DataFrame, control, by: list[str] | None = None,
     c_expr = ratio(F.sum("likes"), F.sum("views")).alias("c")
     if by:
         c_table = control_units.groupBy(*by).agg(c_expr)
-        with_c = units.join(F.broadcast(c_table), by, "left")
+        with_c = units.join(_bounded_broadcast(c_table), by, "left")
     else:
         with_c = units.withColumn("c", control_units.agg(c_expr).scalar())
     return with_c.withColumn("linearized_likes",

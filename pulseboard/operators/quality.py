@@ -15,29 +15,29 @@ HLL_LG_K = 14
 def feed_quality_daily(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC date: rows, repeated rows, late and future rows, bad actions, missing dimensions, users.
 
-    A single aggregation over all columns finds exact repeats (NULLs compare
-    equal in grouping); every other counter is a function of the group's
-    columns weighted by its count, so the raw log is shuffled once.
+    The raw log is shuffled once, as a 128-bit digest of each row with its date, user
+    and checks. Rows with equal digests repeat each other; NULLs have a place of their
+    own in the digest, so they only equal NULLs of the same column.
     """
-    groups = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     cleaned = clean_action("action")
-    n = F.col("n")
-
-    def weighted(condition):
-        return F.sum(F.when(condition, n).otherwise(F.lit(0))).cast("bigint")
-
     late = F.col("inserted_at") > F.col("time") + F.expr(f"INTERVAL {late_after_seconds} SECONDS")
-    return (groups.groupBy(utc_day("time").alias("date"))
-            .agg(F.sum(n).cast("bigint").alias("row_count"),
-                 F.sum(n - 1).cast("bigint").alias("repeated_rows"),
-                 weighted(late).alias("late_rows"),
-                 weighted(F.col("time") > F.col("inserted_at")).alias("future_rows"),
-                 weighted(cleaned.isNull() | ~cleaned.isin(VIEW, LIKE)).alias("bad_action"),
-                 weighted(~F.col("action").isin(VIEW, LIKE) & cleaned.isin(VIEW, LIKE))
-                 .alias("raw_action_variants"),
-                 weighted(F.col("gender").isNull() | F.col("age").isNull() | F.col("os").isNull())
-                 .alias("null_dimension_rows"),
-                 F.count_distinct("user_id").alias("users")))
+    checks = {
+        "late_rows": late,
+        "future_rows": F.col("time") > F.col("inserted_at"),
+        "bad_action": cleaned.isNull() | ~cleaned.isin(VIEW, LIKE),
+        "raw_action_variants": ~F.col("action").isin(VIEW, LIKE) & cleaned.isin(VIEW, LIKE),
+        "null_dimension_rows": F.col("gender").isNull() | F.col("age").isNull() | F.col("os").isNull(),
+    }
+    parts = [part for name in FEED_COLUMNS for part in (F.col(name), F.col(name).isNull())]
+    groups = feed.groupBy(
+        utc_day("time").alias("date"), "user_id",
+        *(F.coalesce(check, F.lit(False)).alias(name) for name, check in checks.items()),
+        *(F.xxhash64(F.lit(seed), *parts).alias(f"digest_{seed}") for seed in (1, 2))).agg(
+        F.count("*").alias("n"))
+    return groups.groupBy("date").agg(
+        F.sum("n").alias("row_count"), F.sum(F.col("n") - 1).alias("repeated_rows"),
+        *(F.sum(F.when(F.col(name), F.col("n")).otherwise(0)).alias(name) for name in checks),
+        F.count_distinct("user_id").alias("users"))
 
 
 def _daily_sketch(events: DataFrame, name: str) -> DataFrame:

@@ -191,7 +191,7 @@ def linearized_test_job(spark: SparkSession, root: str, experiment_ids=(3, 4)) -
     exps = tables.experiments(spark, root).filter(F.col("experiment_id").isin(*experiment_ids))
     units = sinks.materialize(ex.experiment_units_all(feed, exps))
     roles = exps.select("experiment_id", "control_group", "treatment_group")
-    units = units.join(F.broadcast(roles), "experiment_id")
+    units = units.join(roles, "experiment_id")
     lin = ex.linearized_likes(units, None, by=["experiment_id"], control_col="control_group")
     results = []
     for metric in ("ctr", "linearized_likes"):

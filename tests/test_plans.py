@@ -1,11 +1,13 @@
 """Physical plans: time filters reach the scan, scans are pruned, Python stays out of the hot path."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
+from pulseboard.functions.columns import on_days
 from pulseboard.plans import activity, alerts, audience, experiments, reports
 
 TIME_FILTERED = [
@@ -51,3 +53,13 @@ def test_scans_read_few_columns(spark, root, module, name):
 def test_no_python_evaluation(spark, root, module, name):
     plan = plan_of(getattr(module, name)(spark, root))
     assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_scattered_days_are_pruned_as_runs(spark, root):
+    feed = spark.read.parquet(f"{root}/feed_actions.parquet")
+    days = [dt.date(2025, 6, 2), dt.date(2025, 7, 1), dt.date(2025, 6, 3)]
+    rows = feed.where(on_days("time", days)).select("time")
+    pushed = re.search(r"PushedFilters: (.*)", plan_of(rows)).group(1)
+    assert pushed.count("GreaterThanOrEqual(time") == 2 and "2025-06-04" in pushed
+    assert {r.time.date() for r in rows.collect()} == set(days)
+    assert feed.where(on_days("time", [])).count() == 0

@@ -3,8 +3,10 @@
 Each shingle of five words is hashed once. The high bits of the hash choose one
 of 128 bins and the smallest hash of each bin is kept. Empty bins are filled by
 optimal densification: each borrows from a bin that a hash of its own number
-picks, again and again until one with a value is found. The lowest four bits of
-each bin are stored, one hexadecimal digit per bin.
+picks, again and again until one with a value is found. A hash of each bin's number
+and value is cut to four bits and stored, one hexadecimal digit per bin. So bins that
+share a borrowed value still have digits of their own, and short texts that differ
+agree no more often than long ones.
 
 Two texts agree in a digit with probability ``J + (1 - J) / 16`` for a shingle
 similarity ``J``; ``likeness`` solves this for ``J``.
@@ -23,8 +25,11 @@ BIN_BITS = 7
 BINS = 1 << BIN_BITS
 SHIFT = 64 - BIN_BITS
 EMPTY = (1 << SHIFT) - 1
-ROUNDS = 14
-"""Filling rounds; each doubles the picks tried, so the last leaves no bin empty."""
+ROUNDS = 40
+"""Filling rounds, enough to leave no bin empty whichever single bin is filled at first.
+
+Once all bins are filled, the others have nothing to do.
+"""
 SHINGLE = 5
 
 
@@ -73,8 +78,8 @@ def add_fingerprint(df: DataFrame, text: str = "text", output: str = "fingerprin
     h = F.col(hashes)
     least = F.filter(h, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(h, i - 1))))
     values = F.transform(least, lambda x: x.bitwiseAND(F.lit(EMPTY)))
-    digits = F.transform(fill(values), lambda v: F.substring(
-        F.lit("0123456789abcdef"), v.bitwiseAND(F.lit(15)).cast("int") + 1, F.lit(1)))
+    digits = F.transform(fill(values), lambda v, i: F.substring(
+        F.lit("0123456789abcdef"), F.xxhash64(v, i).bitwiseAND(F.lit(15)).cast("int") + 1, F.lit(1)))
     return df.withColumn(output, F.array_join(digits, "")).drop(words, hashes)
 
 

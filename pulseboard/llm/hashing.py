@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -24,17 +25,22 @@ def byte_values() -> np.ndarray:
     return np.random.default_rng(17).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 
 
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+STEP = 1 << 12
 
 
-def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``BASE**i`` and its inverse for each position, kept for the next buffer."""
-    if not _POWERS or len(_POWERS[0][0]) < length:
-        size = max(length, GROUP_BYTES * 2)
-        _POWERS[0] = tuple(np.concatenate([[np.uint64(1)], np.cumprod(
-            np.full(size - 1, base, np.uint64))]) for base in (BASE, INVERSE))
-    up, down = _POWERS[0]
-    return up[:length], down[:length]
+def power_table(base: int, count: int) -> np.ndarray:
+    """``base**0`` to ``base**(count - 1)``."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(count - 1, base, np.uint64)]))
+
+
+@lru_cache(2)
+def small_powers(base: int) -> np.ndarray:
+    return power_table(base, STEP)
+
+
+def large_powers(base: int, length: int) -> np.ndarray:
+    """Every ``STEP``-th power that positions below ``length`` need beside the small ones."""
+    return power_table(pow(base, STEP, 1 << 64), length // STEP + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -52,15 +58,17 @@ def word_hashes(texts: list[bytes], classes: np.ndarray = WORDS,
     """
     joined = b" ".join(texts) + b" "
     data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
-    up, down = powers(len(data))
-    sums = np.cumsum(byte_values()[data] * up)
+    sums = np.multiply.outer(large_powers(BASE, len(data)), small_powers(BASE)).ravel()[:len(data)]
+    sums *= byte_values()[data]
+    np.cumsum(sums, out=sums)
     kind = classes[data]
     edge = np.flatnonzero(kind[1:] != kind[:-1]) + 1
     edge = np.concatenate([[0], edge, [len(data)]])
     inside = kind[edge[:-1]] > 0
     starts, ends = edge[:-1][inside], edge[1:][inside]
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes = mix((sums[ends - 1] - before) * down[starts])
+    down = large_powers(INVERSE, len(data))[starts // STEP] * small_powers(INVERSE)[starts % STEP]
+    hashes = mix((sums[ends - 1] - before) * down)
     offsets = np.concatenate([[0], np.cumsum([len(x) + 1 for x in texts])])
     return hashes, np.searchsorted(starts, offsets)
 
@@ -77,11 +85,12 @@ def text_groups(batches: Iterator[pa.RecordBatch], column: int = 0,
                 most: int = GROUP_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Rows of a few megabytes at a time with their texts in UTF-8; null texts are empty."""
     for batch in batches:
-        texts = [b"" if x is None else x
-                 for x in batch.column(column).cast(pa.binary()).to_pylist()]
-        begin, size = 0, 0
-        for i, text in enumerate(texts):
-            size += len(text) + 1
-            if size >= most or i == len(texts) - 1:
-                yield batch.slice(begin, i + 1 - begin), texts[begin:i + 1]
-                begin, size = i + 1, 0
+        values = batch.column(column).cast(pa.binary())
+        sizes = pc.fill_null(pc.binary_length(values), 0).to_pylist()
+        begin, total = 0, 0
+        for i, size in enumerate(sizes):
+            total += size + 1
+            if total >= most or i == len(sizes) - 1:
+                some = slice(begin, i + 1)
+                yield batch[some], [x or b"" for x in values[some].to_pylist()]
+                begin, total = i + 1, 0

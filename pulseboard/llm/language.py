@@ -29,7 +29,11 @@ WINDOW = 128
 BATCH = 1024
 LETTER = np.array([chr(i).isalpha() or i > 127 for i in range(256)])
 ONE_HOT = np.eye(256, dtype="f4")
-has_letter = re.compile(r"[^\W\d_]").search
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script; numerals such as ½ and ① are none."""
+    return any(map(str.isalpha, text))
 
 
 class ByteTagger:
@@ -201,7 +205,7 @@ def identify(df: DataFrame, model: ByteTagger, column: str = "text") -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_groups(batches, at):
             means, labelled = model.documents(texts)
-            known = [bool(has_letter(x.decode())) for x in texts]
+            known = [has_letter(x.decode()) for x in texts]
             names = [model.languages[k] if ok else "und" for k, ok in zip(means.argmax(1), known)]
             scores = np.where([ok and name != "und" for ok, name in zip(known, names)],
                               np.clip(means.max(1), 0, 1), 0).astype("f8")

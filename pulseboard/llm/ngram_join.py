@@ -51,6 +51,8 @@ BROADCAST_ROWS = 1_000_000
 PART_CHARS = 12_000_000
 NEXT = 4
 """Signatures looked ahead at, so that a pair is not found again at each one it shares."""
+LOW = 12
+"""Smallest signatures that a set carries along, at one of which a pair with much in common is found."""
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 TOPS = [1]
 while TOPS[-1] < 1 << 40:
@@ -368,19 +370,25 @@ def link_documents(documents: DataFrame, scratch: Scratch, percent: int = 75,
 
 
 def mixed_members(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``sign, set, root, spread`` of the signatures whose sets are in several components.
+    """``sign, set, root, spread, last`` of the signatures whose sets are in several components.
 
     ``spread`` orders signatures by the number of their sets (its upper half), and
-    keeps those of the same sets together.
+    keeps those of the same sets together. ``last`` marks one signature, the last in
+    order, of all that exactly the same sets have.
     """
     members = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
         "sign", "set", F.coalesce("root", "set").alias("root"))
+    mixed = members.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    # Copies of a text make the same set report a signature once for every task they are in.
+    members = members.join(mixed.where("low < high").select("sign"), "sign", "left_semi").distinct()
     same = F.bit_xor("set").bitwiseAND(F.lit((1 << 32) - 1))
-    mixed = (members.groupBy("sign").agg(
+    orders = members.groupBy("sign").agg(
         F.shiftleft(F.count("*"), 32).bitwiseOR(same).alias("spread"),
-        F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("sign", "spread"))
-    return members.join(mixed, "sign")
+        F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("sets"))
+    lasts = orders.groupBy("spread", "sets").agg(F.max("sign").alias("sign"))
+    marked = orders.join(lasts.select("sign", F.lit(True).alias("last")), "sign", "left").select(
+        "sign", "spread", F.coalesce("last", F.lit(False)).alias("last"))
+    return members.join(marked, "sign")
 
 
 def central_pairs(members: DataFrame) -> DataFrame:
@@ -395,22 +403,39 @@ def central_pairs(members: DataFrame) -> DataFrame:
 def left_over(nodes: DataFrame, percent: int, scratch: Scratch, members: DataFrame) -> DataFrame:
     """Pairs that share a signature, may be linked, and are not in one component yet."""
     # A linked pair shares at least ``spare`` signatures. So each set can do without the
-    # ``spare - 1`` most widespread ones: the pair still has its least widespread one in common.
-    # A pair counts only where none of the next signatures of both sets is common, too. That
-    # holds for the last common one, and for few others of sets that have much in common.
+    # ``spare - 1`` most widespread ones: the pair still has the last one in common.
+    # That one is also the last of those that exactly the same sets have, so the others of
+    # them are left out.
     order = Window.partitionBy("set").orderBy(F.desc("spread"), "sign")
+    by_sign = Window.partitionBy("set").orderBy("sign").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     nobody = F.col("set").bitwiseOR(F.lit(-1 << 63))  # no signature is negative
-    ahead = [F.coalesce(F.lead("sign", i + 1).over(order), nobody).alias(f"next{i}")
-             for i in range(NEXT)]
+    ahead = {f"next{i}": F.coalesce(F.lead("sign", i + 1).over(order), nobody) for i in range(NEXT)}
+    low = {f"low{i}": F.coalesce(F.nth_value("sign", i + 1).over(by_sign), nobody) for i in range(LOW)}
     kept = (members.join(nodes.select("set", "spare", "n", "odd"), "set")
-            .select("*", F.row_number().over(order).alias("place"), *ahead)
-            .where("place >= spare").drop("spread", "spare", "place"))
-    kept = scratch.save(kept, "kept")
+            .withColumn("place", F.row_number().over(order)).where("place >= spare and last")
+            .drop("spare", "place", "last").withColumns(ahead | low).drop("spread"))
+    return meetings(scratch.save(kept, "kept"), percent).distinct()
+
+
+def meetings(kept: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that may be linked, each found at few of the signatures they share.
+
+    A pair that shares one of the smallest signatures of both sets is found at the
+    least of these alone. Any other pair is found where none of the next signatures of
+    both sets is common, too, which holds for the last common one and for few others.
+    """
+    def carried(kind: str, name: str, count: int) -> list[Column]:
+        return [F.col(f"{kind}_{name}{i}") for i in range(count)]
+
     x, y = (side(kept, name, F.col("sign"), F.col("root").alias(f"root_{name}"),
-                 *(F.col(f"next{i}").alias(f"next_{name}{i}") for i in range(NEXT)))
+                 *(F.col(f"{kind}{i}").alias(f"{kind}_{name}{i}")
+                   for kind, count in (("next", NEXT), ("low", LOW)) for i in range(count)))
             for name in "ab")
-    later = reduce(or_, (F.col(f"next_a{i}").isin(*(F.col(f"next_b{j}") for j in range(NEXT)))
-                         for i in range(NEXT)))
+    later = reduce(or_, (sign.isin(*carried("next", "b", NEXT)) for sign in carried("next", "a", NEXT)))
+    least = F.coalesce(*(F.when(sign.isin(*carried("low", "b", LOW)), sign)
+                         for sign in carried("low", "a", LOW)))
     return (x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
-                                    & close_enough(percent) & ~later)
-            .select("a", "b").distinct())
+                                    & close_enough(percent)
+                                    & F.coalesce(F.col("sign") == least, ~later))
+            .select("a", "b"))

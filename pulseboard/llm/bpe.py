@@ -11,7 +11,7 @@ is left; a position found to be a dead end is never tried again. The answers to
 The Aho-Corasick automaton works on strings, so bytes are mapped to Latin-1.
 
 Defined results: a null text is encoded as an empty one; other columns pass
-through unchanged, and none of them may be named like a new column.
+through unchanged, but those named like a new column are replaced.
 """
 
 from __future__ import annotations
@@ -173,9 +173,8 @@ def codec_for(path: str) -> TextCodec:
 def add_columns(df: DataFrame, column: str, fields: pa.Schema, ddl: str,
                 make: Callable[[str], tuple], keep_text: bool = True) -> DataFrame:
     """Append columns that ``make`` derives from each text; the other columns pass through."""
-    kept = [name for name in df.columns if keep_text or name != column]
-    if clash := sorted({field.name for field in fields} & set(kept)):
-        raise ValueError(f"columns {clash} exist already; rename them first")
+    new = {field.name for field in fields}
+    kept = [name for name in df.columns if name not in new and (keep_text or name != column)]
     df = df.select(F.col(f"`{column.replace('`', '``')}`").alias("_text"),
                    *(F.col(f"`{name.replace('`', '``')}`") for name in kept))
 

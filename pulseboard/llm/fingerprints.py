@@ -13,7 +13,8 @@ similarity ``J``; ``likeness`` solves this for ``J``.
 
 Defined results: words are separated by white space and compared in lower case;
 a text of fewer than five words is one shingle; a null text is an empty one, and
-all texts without words share one fingerprint; other columns pass through.
+all texts without words share one fingerprint; other columns pass
+through, but one with the name of the fingerprint is replaced.
 """
 
 from __future__ import annotations
@@ -59,8 +60,7 @@ def fill(bins: Column) -> Column:
 
 def add_fingerprint(df: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
     """Append the fingerprint of the whole text as 128 hexadecimal digits."""
-    if output in df.columns:
-        raise ValueError(f"the column {output} exists already; rename it first")
+    df = df.drop(output)
     words, hashes = f"_{output}_words", f"_{output}_hashes"
     cut = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+")
     df = df.withColumn(words, F.array_remove(cut, ""))

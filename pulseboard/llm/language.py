@@ -7,12 +7,12 @@ with numpy, by backpropagation through time on a bounded sample of rows.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0;
 only rows with a text and a language are learned from; without any, every text
-is ``und``; other columns pass through.
+is ``und``; other columns pass through, but those with the names of added ones are
+replaced.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -198,8 +198,7 @@ def identify(df: DataFrame, model: ByteTagger, column: str = "text") -> DataFram
     """Add ``lang_pred``, ``score`` and ``letters_by_language`` (how positions were labelled)."""
     added = pa.schema([("lang_pred", pa.string()), ("score", pa.float64()),
                        ("letters_by_language", pa.map_(pa.string(), pa.int64()))])
-    if clash := sorted(set(added.names) & set(df.columns)):
-        raise ValueError(f"columns {clash} exist already; rename them first")
+    df = df.drop(*added.names)
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

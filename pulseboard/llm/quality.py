@@ -12,7 +12,7 @@ size set by parameters, however large the vocabulary is.
 
 Defined results: null and empty texts have no words and are scored like any
 other; without labels of both kinds every score is the share of label 1, or 0.5;
-other columns pass through.
+other columns pass through, but one with the name of the score is replaced.
 """
 
 from __future__ import annotations
@@ -190,8 +190,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 16384) -> Score
 def add_score(df: DataFrame, model: Scorer, column: str = "text",
               output: str = "score") -> DataFrame:
     """Append the calibrated probability of label 1 for each whole text."""
-    if output in df.columns:
-        raise ValueError(f"the column {output} exists already; rename it first")
+    df = df.drop(output)
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -213,8 +213,8 @@ def test_entities_with_equal_characters_stay_distinct(spark):
     rows = ["192.168.1.11", "192.168.11.1", "Mr. Smith", "Mrs. Mith", "Mr Smith"]
     table = spark.createDataFrame(list(enumerate(rows)), DOCS)
     found = dict(surrogates.replace_entities(table, "key", Scratch(spark, "test-equal")).collect())
-    assert found[0] != found[1] and found[2] == found[4]
-    assert found[2].startswith("Mr") and found[3].startswith("Mrs. ")
+    assert found[0] != found[1] and found[2].split()[1] == found[4].split()[1]
+    assert [found[k].split()[0] for k in (2, 3, 4)] == ["Mr.", "Mrs.", "Mr"]
 
 
 def test_languages_and_quality_are_learned(spark, root):

@@ -59,7 +59,11 @@ def fill(bins: Column) -> Column:
 
 
 def add_fingerprint(df: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
-    """Append the fingerprint of the whole text as 128 hexadecimal digits."""
+    """Append the fingerprint of the whole text as 128 hexadecimal digits.
+
+    Store the result before filtering by the fingerprint. Spark moves such a filter
+    below the steps that make it, and then cuts the text into words once for each word.
+    """
     df = df.drop(output)
     words, hashes = f"_{output}_words", f"_{output}_hashes"
     cut = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+")

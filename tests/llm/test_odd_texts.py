@@ -93,6 +93,7 @@ def test_empty_tables(spark):
 
 def test_very_long_texts(spark):
     table = spark.createDataFrame([(1, "Mr. Smith " + "ordinary words " * 10_000), (2, "x")], DOCS)
-    found = surrogates.replace_entities(table, "key", Scratch(spark, "test-long"))
-    assert found.where("text like '%Smith%'").count() == 0
-    assert fingerprints.add_fingerprint(table).where("length(fingerprint) = 128").count() == 2
+    found = surrogates.replace_entities(table, "key", Scratch(spark, "test-long")).collect()
+    assert len(found) == 2 and not any("Smith" in r.text for r in found)
+    marked = fingerprints.add_fingerprint(table).collect()
+    assert [len(r.fingerprint) for r in marked] == [fingerprints.BINS] * 2

@@ -6,15 +6,18 @@ the period becomes a literal time filter on the feed scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import assignment
 from pulseboard.operators import experiments as ex
+from pulseboard.operators import planning
 from pulseboard.operators import resampling as rs
 from pulseboard.operators import significance as sig
 from pulseboard.plans import defaults as D
-from pulseboard.plans.sql_parts import FEED
+from pulseboard.plans.sql_parts import FEED, date_sql
 from pulseboard.sources import sinks, tables
 
 
@@ -143,6 +146,18 @@ def experiment_health_job(spark: SparkSession, root: str) -> DataFrame:
     return assignment.experiment_health(members, defined)
 
 
+def experiment_plan_job(spark: SparkSession, root: str, as_of: dt.date = D.LAST_DAY,
+                        max_days: int = 28) -> DataFrame:
+    """How long the next experiment must run: users reached and effect found, by length and arm."""
+    return planning.experiment_plan(tables.feed_actions(spark, root), as_of, max_days)
+
+
+def experiment_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which groups of users each experiment helped or hurt, where the overall result hides it."""
+    return planning.segment_tests(planning.segment_units(tables.feed_actions(spark, root),
+                                                         tables.experiments(spark, root)))
+
+
 def experiment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Users, likes, views, pooled and mean user CTR for every experiment and arm."""
     return ex.experiment_summary(tables.feed_actions(spark, root), tables.experiments(spark, root))
@@ -318,3 +333,32 @@ SELECT e.experiment_id, count(*) FILTER (c) AS control_users, count(*) FILTER (t
            / nullif(control_users + treatment_users, 0) AS chi2
 FROM experiments e LEFT JOIN s USING (experiment_id) GROUP BY e.experiment_id
 """
+
+EXPERIMENT_PLAN_JOB_SQL = f"""
+WITH u AS (SELECT n.days, exp_group, user_id, count(*) FILTER (act = 'like') AS likes,
+                  count(*) FILTER (act = 'view') AS views
+           FROM ({FEED}) f JOIN (SELECT unnest(range(1, 29)) AS days) n
+                ON f.d BETWEEN {date_sql(D.LAST_DAY)} - n.days::INT + 1 AND {date_sql(D.LAST_DAY)}
+           WHERE exp_group IS NOT NULL GROUP BY ALL HAVING views > 0)
+SELECT days, exp_group, count(*) AS users, avg(likes / views) AS mean_ctr,
+       stddev_samp(likes / views) AS sd_ctr,
+       2.801585 * stddev_samp(likes / views) * sqrt(2 / count(*)) AS min_effect
+FROM u GROUP BY days, exp_group"""
+
+_SEGMENTS = ["os", "gender", "age", "country", "city", "source"]
+# Without p-values, for which DuckDB has no distribution function.
+EXPERIMENT_SEGMENTS_SQL = f"""
+WITH r AS (SELECT experiment_id, exp_group = treatment_group AS treated, f.*
+           FROM experiments e JOIN ({FEED}) f ON f.d BETWEEN e.start_date AND e.end_date
+                AND f.exp_group IN (e.control_group, e.treatment_group)),
+v AS ({" UNION ALL ".join(
+    f"SELECT experiment_id, treated, user_id, act, '{c}' AS dimension, "
+    f"CAST({c} AS VARCHAR) AS dimension_value FROM r" for c in _SEGMENTS)}),
+u AS (SELECT experiment_id, dimension, dimension_value, treated, user_id,
+             count(*) FILTER (act = 'like') / count(*) FILTER (act = 'view') AS ctr
+      FROM v GROUP BY ALL HAVING count(*) FILTER (act = 'view') > 0)
+SELECT experiment_id, dimension, dimension_value, count(*) FILTER (NOT treated) AS control_users,
+       count(*) FILTER (treated) AS treatment_users, avg(ctr) FILTER (NOT treated) AS control_ctr,
+       avg(ctr) FILTER (treated) AS treatment_ctr,
+       avg(ctr) FILTER (treated) - avg(ctr) FILTER (NOT treated) AS difference
+FROM u GROUP BY experiment_id, dimension, dimension_value"""

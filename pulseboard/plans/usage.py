@@ -1,4 +1,4 @@
-"""Retention, audience flow, session and top-post reports over a folder of tables."""
+"""Reports on how users come, browse, like and answer, and the user table, over a folder of tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import usage
+from pulseboard.operators import profile, related, replies, usage
 from pulseboard.plans import defaults as D
 from pulseboard.plans.sql_parts import FEED, MESSAGES, date_sql
 from pulseboard.sources import sinks, tables
@@ -33,6 +33,25 @@ def post_report_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return usage.top_posts(sinks.materialize(usage.post_reach(tables.feed_actions(spark, root))), k)
 
 
+def reply_report_job(spark: SparkSession, root: str, within_seconds: int = 86400) -> DataFrame:
+    """How many of each day's messages get an answer, and how soon."""
+    sent = tables.message_actions(spark, root)
+    return replies.reply_report(sinks.materialize(replies.reply_times(sent, within_seconds)))
+
+
+def related_posts_job(spark: SparkSession, root: str, k: int = 10, min_shared: int = 2) -> DataFrame:
+    """For each post, the posts that the same users like: candidates for recommendations."""
+    likers = sinks.materialize(related.post_likers(tables.feed_actions(spark, root)))
+    return related.related_posts(related.shared_likers(likers, min_shared), k)
+
+
+def user_profile_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish the user table, which other jobs read with ``sinks.read_published``."""
+    store = store or sinks.job_store(spark, "user_profile", root, "users")
+    return sinks.publish(profile.user_profile(tables.feed_actions(spark, root),
+                                              tables.message_actions(spark, root)), store)
+
+
 RETENTION_JOB_SQL = f"""
 WITH a AS (SELECT user_id, d, min(source) AS source FROM ({FEED})
            WHERE d <= {date_sql(D.LAST_DAY)} GROUP BY ALL),
@@ -90,3 +109,38 @@ r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY viewers DESC, post
 SELECT r.date, r.rank, r.post_id, r.viewers, r.views, r.likes, r.likes / r.views AS CTR,
        b.rank AS rank_day_before
 FROM r LEFT JOIN r b ON b.post_id = r.post_id AND b.date = r.date - 1 WHERE r.rank <= 10"""
+
+REPLY_REPORT_JOB_SQL = f"""
+WITH m AS (SELECT row_number() OVER () AS n, * FROM ({MESSAGES}) WHERE user_id <> receiver_id),
+r AS (SELECT m.n, m.d AS date, (epoch_us(min(a.t)) - epoch_us(any_value(m.t))) / 1e6 AS seconds
+      FROM m LEFT JOIN m a ON a.user_id = m.receiver_id AND a.receiver_id = m.user_id
+                          AND a.t > m.t AND a.t <= m.t + INTERVAL 24 HOUR GROUP BY ALL)
+SELECT date, count(*) AS messages, count(seconds) AS answered,
+       count(seconds) / count(*) AS answered_share,
+       quantile_disc(seconds, 0.5) AS median_reply_seconds
+FROM r GROUP BY date"""
+
+RELATED_POSTS_JOB_SQL = f"""
+WITH l AS (SELECT DISTINCT post_id, user_id FROM ({FEED}) WHERE act = 'like'),
+n AS (SELECT post_id, count(*) AS likers FROM l GROUP BY post_id),
+p AS (SELECT a.post_id, b.post_id AS related_post_id, count(*) AS shared_users
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.post_id <> b.post_id
+      GROUP BY ALL HAVING count(*) >= 2),
+s AS (SELECT p.*, shared_users / (a.likers + b.likers - shared_users) AS similarity
+      FROM p JOIN n a ON a.post_id = p.post_id JOIN n b ON b.post_id = related_post_id)
+SELECT post_id, row_number() OVER (PARTITION BY post_id ORDER BY similarity DESC, shared_users DESC,
+                                   related_post_id) AS rank, related_post_id, shared_users, similarity
+FROM s QUALIFY rank <= 10"""
+
+_PROFILE_ATTRIBUTES = ["gender", "age", "country", "city", "os", "source", "exp_group"]
+USER_PROFILE_JOB_SQL = f"""
+WITH r AS (SELECT user_id, time, {", ".join(_PROFILE_ATTRIBUTES)}, 'feed' AS log FROM feed_actions
+           UNION ALL SELECT user_id, time, {", ".join(_PROFILE_ATTRIBUTES)}, 'messages'
+           FROM message_actions),
+t AS (SELECT *, make_timestamp(epoch_us(time)) AS t FROM r)
+SELECT user_id, {", ".join(f"first({c} ORDER BY t DESC, {c} DESC) FILTER ({c} IS NOT NULL) AS {c}"
+                           for c in _PROFILE_ATTRIBUTES)},
+       min(t) AS first_seen, max(t) AS last_seen,
+       count(DISTINCT CAST(t AS DATE)) FILTER (log = 'feed') AS feed_days,
+       count(DISTINCT CAST(t AS DATE)) FILTER (log = 'messages') AS message_days
+FROM t GROUP BY user_id"""

@@ -71,11 +71,41 @@ def store_run(df: DataFrame, path: str) -> DataFrame:
     rows instead of computing the result again from the event logs. Every run
     gets its own folder, so nothing an earlier run wrote is replaced.
     """
-    target = f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"
+    return _write_new(df, _new_folder(path))
+
+
+def _new_folder(path: str) -> str:
+    return f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
+def _write_new(df: DataFrame, target: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the whole content of the table at ``path`` and return the stored rows.
+
+    The rows go to a folder of their own, and a line naming it is added once they are
+    complete. Readers take the newest named folder (``read_published``), so they see the
+    old table or the new one, never a part, and jobs still reading the old one can end.
+    """
+    folder = _new_folder(f"{path}/versions")
+    stored = _write_new(df, folder)
+    (df.sparkSession.range(1)
+     .select(F.lit(folder).alias("location"), F.current_timestamp().alias("published_at"))
+     .write.mode("append").parquet(f"{path}/published"))
+    return stored
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows last published at ``path``, or None if there are none yet."""
+    log = read_if_exists(spark, f"{path}/published")
+    if log is None:
+        return None
+    return spark.read.parquet(log.agg(F.max_by("location", "published_at")).first()[0])
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None):
     if exists(spark, path):
         return spark.read.parquet(path)

@@ -29,6 +29,8 @@ CASES = [
     (export, "feed_export_ingest"), (export, "feed_export_merge"),
     (export, "feed_export_write_job"), (usage, "retention_job"), (usage, "audience_flow_job"), (usage, "session_report_job"),
     (usage, "post_report_job"),
+    (usage, "reply_report_job"), (usage, "related_posts_job"), (usage, "user_profile_job"),
+    (experiments, "experiment_plan_job"),
 ]
 
 
@@ -59,7 +61,9 @@ ODD_CASES = [(activity, "dimension_slices"), (activity, "user_activity_all"),
              (reports, "period_comparison"), (export, "feed_export_ingest"),
              (export, "feed_export_merge"), (export, "feed_export_write_job"), (usage, "retention_job"),
              (usage, "audience_flow_job"), (usage, "session_report_job"),
-             (usage, "post_report_job")]
+             (usage, "post_report_job"), (usage, "reply_report_job"),
+             (usage, "related_posts_job"), (usage, "user_profile_job"),
+             (experiments, "experiment_plan_job")]
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])

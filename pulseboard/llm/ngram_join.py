@@ -31,9 +31,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, partial
 from itertools import combinations
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -410,11 +409,12 @@ def left_over(nodes: DataFrame, percent: int, scratch: Scratch, members: DataFra
     by_sign = Window.partitionBy("set").orderBy("sign").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     nobody = F.col("set").bitwiseOR(F.lit(-1 << 63))  # no signature is negative
-    ahead = {f"next{i}": F.coalesce(F.lead("sign", i + 1).over(order), nobody) for i in range(NEXT)}
-    low = {f"low{i}": F.coalesce(F.nth_value("sign", i + 1).over(by_sign), nobody) for i in range(LOW)}
+    following = F.array(*(F.coalesce(F.lead("sign", i + 1).over(order), nobody) for i in range(NEXT)))
+    low = F.array(*(F.coalesce(F.nth_value("sign", i + 1).over(by_sign), nobody) for i in range(LOW)))
     kept = (members.join(nodes.select("set", "spare", "n", "odd"), "set")
             .withColumn("place", F.row_number().over(order)).where("place >= spare and last")
-            .drop("spare", "place", "last").withColumns(ahead | low).drop("spread"))
+            .drop("spare", "place", "last").withColumns({"next": following, "low": low})
+            .drop("spread"))
     return meetings(scratch.save(kept, "kept"), percent).distinct()
 
 
@@ -425,16 +425,11 @@ def meetings(kept: DataFrame, percent: int) -> DataFrame:
     least of these alone. Any other pair is found where none of the next signatures of
     both sets is common, too, which holds for the last common one and for few others.
     """
-    def carried(kind: str, name: str, count: int) -> list[Column]:
-        return [F.col(f"{kind}_{name}{i}") for i in range(count)]
-
-    x, y = (side(kept, name, F.col("sign"), F.col("root").alias(f"root_{name}"),
-                 *(F.col(f"{kind}{i}").alias(f"{kind}_{name}{i}")
-                   for kind, count in (("next", NEXT), ("low", LOW)) for i in range(count)))
+    x, y = (side(kept, name, "sign", *(F.col(c).alias(f"{c}_{name}") for c in ("root", "next", "low")))
             for name in "ab")
-    later = reduce(or_, (sign.isin(*carried("next", "b", NEXT)) for sign in carried("next", "a", NEXT)))
-    least = F.coalesce(*(F.when(sign.isin(*carried("low", "b", LOW)), sign)
-                         for sign in carried("low", "a", LOW)))
+    # Spelt out for each two signatures, this would be too much code for the JVM to compile.
+    least = F.array_min(F.array_intersect("low_a", "low_b"))
+    later = F.arrays_overlap("next_a", "next_b")
     return (x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
                                     & close_enough(percent)
                                     & F.coalesce(F.col("sign") == least, ~later))

@@ -143,6 +143,25 @@ def test_similarity_join_equals_brute_force(spark):
         brute_components(rows)
 
 
+def test_edited_copies_are_not_compared_with_each_other(spark):
+    # Every copy has words of its own in nine places, which leaves it just below the limit to
+    # all others. Every eighth also has a twin that differs in two places only.
+    base, rows = [f"w{i}" for i in range(304)], []
+    for copy in range(120):
+        words = list(base)
+        for place in range(9):
+            words[20 + 30 * place] = f"own{copy}x{place}"
+        rows.append((len(rows), " ".join(words)))
+        if copy % 8 == 0:
+            words[50], words[80] = f"twin{copy}", f"twin{copy}y"
+            rows.append((len(rows), " ".join(words)))
+    scratch = Scratch(spark, "test-copies")
+    found = ngram_join.link_documents(spark.createDataFrame(rows, DOCS), scratch)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == \
+        brute_components(rows)
+    assert spark.read.parquet(scratch.path("more-pairs")).count() < 3 * len(rows)
+
+
 def test_passages_are_found_exactly(spark):
     item = " ".join(f"b{i}" for i in range(15))
     rows = [(1, "Start " + item.upper() + " end"), (2, " ".join(f"b{i}" for i in range(12))),
